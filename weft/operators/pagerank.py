@@ -4,11 +4,20 @@
 vertex starting at ``reset``.  Ranks are not rescaled, so mass sent to vertices
 without out-edges is lost.  Parallel edges each count; self loops count both ways.
 
-Plan per round: the link table ``(src, dst, share)`` is computed once, partitioned by
-``src`` and cached; ranks are kept partitioned by vertex id with the same partition
-count, so joining them needs no shuffle of the links.  Contributions are summed per
-destination with partial aggregation, which keeps heavily linked hub vertices cheap.
-Lineage is cut by a reliable checkpoint every few rounds.
+Plan:
+
+* the link table ``(src, dst, share = multiplicity / outdeg)`` is built once,
+  partitioned by ``src`` and cached, so the per-round join against ranks (which come
+  out of an aggregation partitioned by vertex id) does not shuffle the links again;
+* vertices without in-edges keep rank ``reset`` forever, so their contributions are
+  summed once up front and only vertices with in-edges are iterated;
+* one round is one join plus one aggregation: contributions and the previous rank
+  of each vertex are summed in the same ``groupBy``, which yields the new rank and
+  its change without a second join; partial aggregation keeps hub vertices cheap;
+* each vertex's previous rank rides through the same join on a zero-share self
+  link, so a round refers to the previous ranks once and plans grow linearly;
+* every round is cached and its largest rank change computed in one action; a
+  reliable checkpoint every ``checkpoint_every`` rounds cuts the lineage.
 """
 
 from __future__ import annotations
@@ -23,10 +32,8 @@ from weft.session import checkpoint_root
 def _links(edges: DataFrame, parts: int) -> DataFrame:
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     multi = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_m"))
-    return (
-        multi.join(outdeg, "src")
-        .select("src", "dst", (F.col("_m") / F.col("_out")).alias("share"))
-        .repartition(parts, "src")
+    return multi.join(outdeg, "src").select(
+        "src", "dst", (F.col("_m") / F.col("_out")).alias("share"), F.lit(False).alias("_self")
     )
 
 
@@ -36,53 +43,64 @@ def pagerank(
     tol: float | None = 1e-4,
     max_iter: int = 200,
     rounds: int | None = None,
-    checkpoint_every: int = 5,
+    checkpoint_every: int = 3,
 ) -> DataFrame:
     """``(id, rank)`` for every edge endpoint.
 
     With ``rounds`` set, exactly that many rounds run.  Otherwise rounds repeat until
-    no rank changes by more than ``tol`` (or ``max_iter`` rounds).
+    no rank changes by more than ``tol`` in a round (or ``max_iter`` rounds).
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = _links(edges.select("src", "dst"), parts).persist(StorageLevel.MEMORY_AND_DISK)
-    vertices = (
-        edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
-        .distinct().repartition(parts, "id")
+    keep = StorageLevel.MEMORY_AND_DISK
+    links = _links(edges.select("src", "dst"), parts)
+
+    targets = links.select(F.col("dst").alias("id")).distinct()
+    everyone = links.select(F.col("src").alias("id")).union(targets).distinct()
+    fixed = everyone.join(targets, "id", "left_anti").withColumn("rank", F.lit(float(reset)))
+    fixed = fixed.checkpoint(eager=True)
+    fixed_flow = (
+        links.join(fixed, links["src"] == fixed["id"])
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.sum(F.col("share") * F.col("rank")).alias("_c"))
+        .withColumn("_old", F.lit(0.0))
+        .checkpoint(eager=True)
     )
-    ranks = vertices.withColumn("rank", F.lit(float(reset))).checkpoint(eager=True)
+    # Links out of iterated vertices, plus one zero-share self link per iterated vertex
+    # that carries its previous rank through the same join.
+    iterated = links.join(fixed.select(F.col("id").alias("src")), "src", "left_anti").unionByName(
+        targets.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"),
+                       F.lit(True).alias("_self"))
+    )
+    iterated = iterated.repartition(parts, "src").persist(keep)
+    ranks = targets.withColumn("rank", F.lit(float(reset))).repartition(parts, "id").checkpoint(eager=True)
+
     limit = rounds if rounds is not None else max_iter
     previous = None
     for i in range(1, limit + 1):
-        contrib = (
-            links.join(ranks, links["src"] == ranks["id"])
-            .groupBy("dst")
-            .agg(F.sum(F.col("share") * F.col("rank")).alias("_in"))
+        flow = iterated.join(ranks, iterated["src"] == ranks["id"]).select(
+            F.col("dst").alias("id"),
+            (F.col("share") * F.col("rank")).alias("_c"),
+            F.when(F.col("_self"), F.col("rank")).otherwise(F.lit(0.0)).alias("_old"),
         )
-        updated = ranks.join(contrib, ranks["id"] == contrib["dst"], "left").select(
-            ranks["id"],
-            ranks["rank"].alias("_old"),
-            (F.lit(float(reset)) + F.lit(1.0 - reset) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
+        summed = flow.unionByName(fixed_flow).groupBy("id").agg(F.sum("_c").alias("_c"), F.sum("_old").alias("_old"))
+        updated = summed.select(
+            "id", (F.lit(float(reset)) + F.lit(1.0 - reset) * F.col("_c")).alias("rank"), "_old"
         )
         if i % checkpoint_every == 0:
             updated = updated.checkpoint(eager=True)
         else:
-            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        done = False
-        if rounds is None:
-            delta = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-            done = delta is None or delta <= tol
-        elif i % checkpoint_every != 0:
-            updated.count()
+            updated = updated.persist(keep)
+        delta = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         if previous is not None:
             previous.unpersist()
         previous = updated
         ranks = updated.select("id", "rank")
-        if done:
+        if rounds is None and (delta is None or delta <= tol):
             break
-    links.unpersist()
-    return ranks
+    iterated.unpersist()
+    return ranks.unionByName(fixed.select("id", "rank"))
 
 
 def named_ranks(ranks: DataFrame, names: DataFrame) -> DataFrame:
