@@ -28,7 +28,7 @@ def split_keep_inner(text, delimiter_regex: str) -> Column:
     null.  ``delimiter_regex`` must match one delimiter occurrence.
     """
     s = _col(text)
-    stripped = F.regexp_replace(s, f"(?:{delimiter_regex})+$", "")
+    stripped = F.regexp_replace(s, f"(?:{delimiter_regex})+\\z", "")
     return (
         F.when(s.isNull(), F.lit(None))
         .when(s == "", F.array(F.lit("")))

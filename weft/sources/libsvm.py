@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from weft.functions.vectors import sparse_vector
 from weft.sources.scan import NUMBER, Scan
 
-LIBSVM_LINE = rf"^{NUMBER}(?: [0-9]{{1,10}}:{NUMBER})*$"
+LIBSVM_LINE = rf"^{NUMBER}(?: [0-9]{{1,10}}:{NUMBER})*\z"
 
 
 def scan_libsvm(lines: DataFrame, value_col: str = "value", key_col: str = "line_no") -> Scan:

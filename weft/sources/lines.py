@@ -33,7 +33,7 @@ def scan_dense(lines: DataFrame, value_col: str = "value", key_col: str = "line_
     trimmed = F.trim(F.col(value_col))
     staged = lines.select(key_col, value_col, F.split(trimmed, " ", -1).alias("_pieces")).where(trimmed != "")
     staged = staged.withColumn(
-        "_numeric", F.forall("_pieces", lambda p: p.rlike(f"^{NUMBER}$"))
+        "_numeric", F.forall("_pieces", lambda p: p.rlike(f"^{NUMBER}\\z"))
     ).withColumn("_width", F.size("_pieces"))
     common = (
         staged.where("_numeric").groupBy("_width").count()
@@ -56,7 +56,7 @@ def scan_ratings(lines: DataFrame, value_col: str = "value") -> Scan:
     lines have exactly four fields with integer ids in int range, a numeric rating and
     an integer time.  ``rows``: user int, item int, rating float, ts bigint."""
     v = F.col(value_col)
-    parts = F.split(F.regexp_replace(v, "(?:::)+$", ""), "::", -1)
+    parts = F.split(F.regexp_replace(v, "(?:::)+\\z", ""), "::", -1)
     staged = lines.select(value_col, parts.alias("_f"))
     f = [F.col("_f")[i] for i in range(4)]
     ok = (

@@ -27,8 +27,8 @@ class Scan:
 
 
 def is_number(c) -> F.Column:
-    return F.coalesce(c.rlike(f"^{NUMBER}$"), F.lit(False))
+    return F.coalesce(c.rlike(f"^{NUMBER}\\z"), F.lit(False))
 
 
 def is_integer(c) -> F.Column:
-    return F.coalesce(c.rlike(f"^{INTEGER}$"), F.lit(False))
+    return F.coalesce(c.rlike(f"^{INTEGER}\\z"), F.lit(False))
