@@ -44,6 +44,20 @@ def table_path(sf_dir: str, name: str) -> str:
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df):
+    """Spread a table that arrives in fewer partitions than the cluster has cores.
+
+    A Parquet file written as one row group cannot be split, so it is scanned by one
+    task and every stage after it -- parsing, and each pass of a model fit over the
+    cached rows -- would run in one task too.  Large inputs arrive in many splits and
+    pass through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, sf_dir: str, name: str):
     """Read input table ``name`` from a folder of Parquet tables."""
-    return spark.read.parquet(table_path(sf_dir, name))
+    return spread(spark.read.parquet(table_path(sf_dir, name)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.vectors import sparse_vector
-from weft.sources.scan import NUMBER, Scan
+from weft.sources.scan import NUMBER, Scan, split_valid
 
 LIBSVM_LINE = rf"^{NUMBER}(?: [0-9]{{1,10}}:{NUMBER})*\z"
 
@@ -32,23 +32,22 @@ def scan_libsvm(lines: DataFrame, value_col: str = "value", key_col: str = "line
     parsed = parsed.withColumn(
         "_idx",
         F.expr("transform(slice(_tokens, 2, size(_tokens) - 1), p -> try_cast(substring_index(p, ':', 1) AS INT))"),
-    ).withColumn(
-        "_ok",
-        F.col("_shape_ok")
-        & F.coalesce(
-            F.expr("aggregate(_idx, named_struct('prev', 0, 'ok', true), "
-                   "(acc, x) -> named_struct('prev', x, 'ok', acc.ok AND x > acc.prev), acc -> acc.ok)"),
-            F.lit(False),
-        ),
     )
-    rows = parsed.where("_ok").select(
-        key_col,
-        F.expr("CAST(_tokens[0] AS DOUBLE)").alias("label"),
-        F.expr("transform(_idx, i -> i - 1)").alias("indices"),
-        F.expr("transform(slice(_tokens, 2, size(_tokens) - 1), p -> CAST(substring_index(p, ':', -1) AS DOUBLE))").alias("values"),
+    ok = F.col("_shape_ok") & F.expr(
+        "aggregate(_idx, named_struct('prev', 0, 'ok', true), "
+        "(acc, x) -> named_struct('prev', x, 'ok', acc.ok AND x > acc.prev), acc -> acc.ok)"
+    )
+    return split_valid(
+        parsed,
+        ok,
+        [
+            F.col(key_col),
+            F.expr("CAST(_tokens[0] AS DOUBLE)").alias("label"),
+            F.expr("transform(_idx, i -> i - 1)").alias("indices"),
+            F.expr("transform(slice(_tokens, 2, size(_tokens) - 1), p -> CAST(substring_index(p, ':', -1) AS DOUBLE))").alias("values"),
+        ],
+        [F.col(key_col), F.col(value_col)],
     )
-    rejects = parsed.where(~F.col("_ok")).select(key_col, value_col)
-    return Scan(rows, rejects)
 
 
 def libsvm_width(rows: DataFrame) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weft.functions.text import decode_escapes, split_on_literal, value_text
 from weft.functions.vectors import dense_vector
-from weft.sources.scan import NUMBER, Scan, is_integer, is_number
+from weft.sources.scan import NUMBER, Scan, is_integer, is_number, split_valid
 
 
 # ---------------------------------------------------------------- plain lines
@@ -41,9 +41,11 @@ def scan_dense(lines: DataFrame, value_col: str = "value", key_col: str = "line_
     )
     width = common[0]["_width"] if common else -1
     ok = F.col("_numeric") & (F.col("_width") == width)
-    rows = staged.where(ok).select(key_col, F.col("_pieces").cast("array<double>").alias("values"))
-    rejects = staged.where(~ok).select(key_col, value_col)
-    return Scan(rows, rejects)
+    return split_valid(
+        staged, ok,
+        [F.col(key_col), F.col("_pieces").cast("array<double>").alias("values")],
+        [F.col(key_col), F.col(value_col)],
+    )
 
 
 def with_dense_features(rows: DataFrame, values_col: str = "values", features_col: str = "features") -> DataFrame:
@@ -66,14 +68,12 @@ def scan_ratings(lines: DataFrame, value_col: str = "value") -> Scan:
         & is_number(f[2])
         & is_integer(f[3]) & F.expr("try_cast(_f[3] AS BIGINT)").isNotNull()
     )
-    staged = staged.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    rows = staged.where("_ok").select(
-        f[0].cast("int").alias("user"),
-        f[1].cast("int").alias("item"),
-        f[2].cast("float").alias("rating"),
-        f[3].cast("bigint").alias("ts"),
+    return split_valid(
+        staged, ok,
+        [f[0].cast("int").alias("user"), f[1].cast("int").alias("item"),
+         f[2].cast("float").alias("rating"), f[3].cast("bigint").alias("ts")],
+        [F.col(value_col)],
     )
-    return Scan(rows, staged.where(~F.col("_ok")).select(value_col))
 
 
 def field_counts(lines: DataFrame, delimiter: str, value_col: str = "value") -> DataFrame:
@@ -96,11 +96,11 @@ def scan_edges(lines: DataFrame, value_col: str = "value") -> Scan:
         & is_integer(F.col("_f")[1]) & F.expr("try_cast(_f[1] AS BIGINT)").isNotNull(),
         F.lit(False),
     )
-    staged = staged.withColumn("_ok", ok)
-    rows = staged.where("_ok").select(
-        F.col("_f")[0].cast("bigint").alias("src"), F.col("_f")[1].cast("bigint").alias("dst")
+    return split_valid(
+        staged, ok,
+        [F.col("_f")[0].cast("bigint").alias("src"), F.col("_f")[1].cast("bigint").alias("dst")],
+        [F.col(value_col)],
     )
-    return Scan(rows, staged.where(~F.col("_ok")).select(value_col))
 
 
 def scan_vertices(lines: DataFrame, value_col: str = "value") -> Scan:
@@ -113,11 +113,11 @@ def scan_vertices(lines: DataFrame, value_col: str = "value") -> Scan:
         (F.size("_f") >= 2) & is_integer(F.col("_f")[0]) & F.expr("try_cast(_f[0] AS BIGINT)").isNotNull(),
         F.lit(False),
     )
-    staged = staged.withColumn("_ok", ok)
-    rows = staged.where("_ok").select(
-        F.col("_f")[0].cast("bigint").alias("id"), F.col("_f")[1].alias("name")
+    return split_valid(
+        staged, ok,
+        [F.col("_f")[0].cast("bigint").alias("id"), F.col("_f")[1].alias("name")],
+        [F.col(value_col)],
     )
-    return Scan(rows, staged.where(~F.col("_ok")).select(value_col))
 
 
 # ---------------------------------------------------------------- scored examples
@@ -128,11 +128,11 @@ def scan_scores(lines: DataFrame, value_col: str = "value") -> Scan:
     ok = F.coalesce(
         (F.size("_f") == 2) & is_number(F.col("_f")[0]) & is_number(F.col("_f")[1]), F.lit(False)
     )
-    staged = staged.withColumn("_ok", ok)
-    rows = staged.where("_ok").select(
-        F.col("_f")[0].cast("double").alias("score"), F.col("_f")[1].cast("double").alias("label")
+    return split_valid(
+        staged, ok,
+        [F.col("_f")[0].cast("double").alias("score"), F.col("_f")[1].cast("double").alias("label")],
+        [F.col(value_col)],
     )
-    return Scan(rows, staged.where(~F.col("_ok")).select(value_col))
 
 
 # ---------------------------------------------------------------- delimited records

@@ -26,6 +26,19 @@ class Scan:
         return path
 
 
+def split_valid(staged: DataFrame, ok, row_cols: list, reject_cols: list) -> Scan:
+    """Rows and rejects of a staged parse, each line's parse evaluated once.
+
+    A ``where`` on a validity flag would be pushed below the projection that parses
+    the line and re-evaluate the parse for every condition; emitting zero or one row
+    per line through ``inline`` keeps the parse computed once per line.
+    """
+    flag = F.coalesce(ok, F.lit(False))
+    rows = staged.select(F.inline(F.when(flag, F.array(F.struct(*row_cols)))))
+    rejects = staged.select(F.inline(F.when(~flag, F.array(F.struct(*reject_cols)))))
+    return Scan(rows, rejects)
+
+
 def is_number(c) -> F.Column:
     return F.coalesce(c.rlike(f"^{NUMBER}\\z"), F.lit(False))
 
