@@ -16,8 +16,11 @@ Plan:
   its change without a second join; partial aggregation keeps hub vertices cheap;
 * each vertex's previous rank rides through the same join on a zero-share self
   link, so a round refers to the previous ranks once and plans grow linearly;
-* every round is cached and its largest rank change computed in one action; a
-  reliable checkpoint every ``checkpoint_every`` rounds cuts the lineage.
+* rounds are chained lazily -- each feeds only the next, so nothing is computed
+  twice -- and every ``checkpoint_every`` rounds one job materializes them into a
+  reliable checkpoint, which also cuts the lineage; convergence is tested on that
+  round, so up to ``checkpoint_every - 1`` extra rounds may run, each only moving
+  the ranks closer to the fixed point.
 """
 
 from __future__ import annotations
@@ -43,7 +46,7 @@ def pagerank(
     tol: float | None = 1e-4,
     max_iter: int = 200,
     rounds: int | None = None,
-    checkpoint_every: int = 3,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """``(id, rank)`` for every edge endpoint.
 
@@ -77,7 +80,6 @@ def pagerank(
     ranks = targets.withColumn("rank", F.lit(float(reset))).repartition(parts, "id").checkpoint(eager=True)
 
     limit = rounds if rounds is not None else max_iter
-    previous = None
     for i in range(1, limit + 1):
         flow = iterated.join(ranks, iterated["src"] == ranks["id"]).select(
             F.col("dst").alias("id"),
@@ -88,17 +90,14 @@ def pagerank(
         updated = summed.select(
             "id", (F.lit(float(reset)) + F.lit(1.0 - reset) * F.col("_c")).alias("rank"), "_old"
         )
-        if i % checkpoint_every == 0:
+        if i % checkpoint_every == 0 or i == limit:
             updated = updated.checkpoint(eager=True)
-        else:
-            updated = updated.persist(keep)
-        delta = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
+            if rounds is None:
+                delta = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+                if delta is None or delta <= tol:
+                    ranks = updated.select("id", "rank")
+                    break
         ranks = updated.select("id", "rank")
-        if rounds is None and (delta is None or delta <= tol):
-            break
     iterated.unpersist()
     return ranks.unionByName(fixed.select("id", "rank"))
 
