@@ -52,7 +52,7 @@ def scan_libsvm(lines: DataFrame, value_col: str = "value", key_col: str = "line
 
 def libsvm_width(rows: DataFrame) -> int:
     """Vector width of parsed rows: the largest 1-based index, 0 when none."""
-    width = rows.agg(F.max(F.element_at("indices", -1))).first()[0]
+    width = rows.agg(F.max(F.try_element_at("indices", F.lit(-1)))).first()[0]
     return 0 if width is None else int(width) + 1
 
 
@@ -71,7 +71,7 @@ def check_labels(rows: DataFrame, allowed: list[float] | None = None, integral_b
 
 def within_width(rows: DataFrame, width: int) -> DataFrame:
     """Rows whose indices all fit a model of ``width`` features."""
-    return rows.where(F.coalesce(F.element_at("indices", -1), F.lit(-1)) < width)
+    return rows.where(F.coalesce(F.try_element_at("indices", F.lit(-1)), F.lit(-1)) < width)
 
 
 def to_points(rows: DataFrame, width: int, features_col: str = "features") -> DataFrame:
