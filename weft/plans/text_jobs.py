@@ -22,7 +22,6 @@ from weft.session import read_table, run_folder
 from weft.sources.lines import lines_to_table as cut_lines
 from weft.sources.lines import table_to_lines as join_columns
 from weft.sources.lines import write_line_folder
-from weft.sources.libsvm import libsvm_text
 
 SEED = 42
 
