@@ -57,11 +57,9 @@ def remove_stop_words(
 def count_words(df: DataFrame, words_col: str) -> DataFrame:
     """``(word, n)``: occurrences of each distinct word over all rows.  Partial
     aggregation before the shuffle keeps frequent words from overloading a task."""
-    return (
-        df.select(F.explode(F.col(words_col)).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    from weft.operators.weights import explode_words
+
+    return explode_words(df, words_col, []).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_count(df: DataFrame, text_col: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Plan shape shared by these jobs: words are exploded with a row key, counted per word
 with partial aggregation (frequent words stay cheap), joined to word-level weights
 once, and regrouped per row with ``collect_list`` -- a list never grows beyond one
-row's words.  Join strategies are left to adaptive execution: a small weight table is
-broadcast at run time, a large one is shuffled with skew splitting.
+row's words.  Word-level tables are joined to tokens by :func:`weft.functions.joins.lookup_join`:
+broadcast when their row count is below a bound, shuffled and sort-merged (with
+adaptive skew splitting) above it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.ml.feature import HashingTF, IDF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weft.functions.joins import lookup_join
 from weft.functions.ranking import global_row_number
 from weft.functions.text import double_text, lower_whitespace_tokens, split_on_space
 from weft.functions.vectors import to_array
@@ -28,12 +30,31 @@ def _words(text_col: str | None, words_col: str | None):
     return split_on_space(text_col)
 
 
+def _has_text(text_col: str | None, words_col: str | None):
+    """Null test on the stored column, cheap and pushed to the scan."""
+    return F.col(words_col if words_col is not None else text_col).isNotNull()
+
+
+def explode_words(df: DataFrame, array_col: str, keep: list[str], with_pos: bool = False) -> DataFrame:
+    """One row per array element, as ``word`` (and ``_pos``).
+
+    The outer form plus a filter on the generated column keeps the optimizer from
+    inferring a ``size(...) > 0`` filter on the array and pushing it, with the whole
+    expression that builds the array, below the projection into the scan.
+    """
+    if with_pos:
+        out = df.select(*keep, F.posexplode_outer(array_col).alias("_pos", "word"))
+        return out.where(F.col("_pos").isNotNull())
+    out = df.select(*keep, F.explode_outer(array_col).alias("word"))
+    return out.where(F.col("word").isNotNull())
+
+
 def document_frequencies(df: DataFrame, words) -> DataFrame:
     """``(word, df)``: rows containing each word at least once, plus ``n_rows`` (all
     input rows, rows without text included) on every row."""
     per_row = df.select(F.array_distinct(words).alias("_w"))
     n_rows = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    counts = per_row.select(F.explode("_w").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    counts = explode_words(per_row, "_w", []).groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     return counts.crossJoin(F.broadcast(n_rows))
 
 
@@ -70,13 +91,13 @@ def word_tfidf(
     scores the same in every row.  Words missing from ``idf`` are dropped, and so are
     rows left without words and rows without text; zero scores stay."""
     words = _words(text_col, words_col)
-    keyed = df.where(words.isNotNull()).select(
+    keyed = df.where(_has_text(text_col, words_col)).select(
         F.monotonically_increasing_id().alias("_rk"), id_col, F.array_distinct(words).alias("_w")
     )
-    toks = keyed.select("_rk", id_col, F.posexplode("_w").alias("_pos", "word"))
+    toks = explode_words(keyed, "_w", ["_rk", id_col], with_pos=True)
     dfs = toks.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     scores = dfs.join(idf.select("word", "idf"), "word").select("word", (F.col("df") * F.col("idf")).alias("score"))
-    scored = toks.join(scores, "word")
+    scored = lookup_join(toks, scores, "word")
     return scored.groupBy("_rk", id_col).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("_pos", "word", "score"))),
@@ -93,10 +114,10 @@ def tfidf_document_weights(
     ``N`` counts all input rows; a row of only separators gives an empty list."""
     words = _words(text_col, words_col)
     n_rows = df.agg(F.count(F.lit(1)).alias("n_rows"))
-    keyed = df.where(words.isNotNull()).select(
+    keyed = df.where(_has_text(text_col, words_col)).select(
         F.monotonically_increasing_id().alias("_rk"), id_col, words.alias("_w")
     )
-    toks = keyed.select("_rk", id_col, F.posexplode("_w").alias("_pos", "word"))
+    toks = explode_words(keyed, "_w", ["_rk", id_col], with_pos=True)
     per_row = toks.groupBy("_rk", id_col, "word").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("tf")
     )
@@ -135,7 +156,7 @@ def feature_index(named: DataFrame, vocabulary: DataFrame, id_col: str = "doc_id
     keyed = named.select(F.monotonically_increasing_id().alias("_rk"), id_col, "features")
     pairs = keyed.select("_rk", id_col, F.posexplode_outer("features").alias("_pos", "_p"))
     vocab = vocabulary.select(F.col("word").alias("_name"), F.col("index").alias("_index"))
-    joined = pairs.join(vocab, pairs["_p"]["name"] == vocab["_name"], "left")
+    joined = lookup_join(pairs, vocab, pairs["_p"]["name"] == vocab["_name"], "left")
     keep = F.col("_index").isNotNull() & (F.col("_p")["value"] != 0)
     grouped = joined.groupBy("_rk", id_col).agg(
         F.array_sort(

@@ -11,6 +11,7 @@ from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weft.functions.joins import lookup_join
 from weft.functions.text import split_on_space
 from weft.operators import segment as seg
 from weft.operators import table as tbl
@@ -138,7 +139,7 @@ def tfidf_document_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def vocabulary_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "docs")
-    words = docs.select(F.explode(split_on_space("sentence")).alias("word"))
+    words = wts.explode_words(docs.select(split_on_space("sentence").alias("_w")), "_w", [])
     return _persisted(spark, wts.vocabulary_index(words), f"{run_folder(spark, 'vocabulary_index')}/vocabulary")
 
 
@@ -147,7 +148,7 @@ def feature_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "docs")
     idf = _persisted(spark, wts.idf_table(docs, "sentence"), f"{run}/idf")
     named = _persisted(spark, wts.word_tfidf(docs, idf, "sentence"), f"{run}/named")
-    words = docs.select(F.explode(split_on_space("sentence")).alias("word"))
+    words = wts.explode_words(docs.select(split_on_space("sentence").alias("_w")), "_w", [])
     vocab = _persisted(spark, wts.vocabulary_index(words), f"{run}/vocabulary")
     indexed = _persisted(spark, wts.feature_index(named, vocab), f"{run}/indexed")
     lines = indexed.select(
@@ -234,7 +235,7 @@ def text_to_libsvm(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     weights = idf.join(vocab, "word").select(F.col("word").alias("_word"), "index", "score")
     pairs = labelled.select("_rk", "doc_id", "label", F.explode_outer("_w").alias("_word"))
-    joined = pairs.join(weights, "_word", "left")
+    joined = lookup_join(pairs, weights, "_word", "left")
     keep = F.col("index").isNotNull() & (F.col("score") != 0)
     rows = joined.groupBy("_rk", "doc_id", "label").agg(
         F.array_sort(F.collect_list(F.when(keep, F.struct(F.col("index").cast("int").alias("index"), F.col("score").alias("value"))))).alias("features")
