@@ -111,27 +111,30 @@ def tfidf_document_weights(
 ) -> DataFrame:
     """Per row with text, each distinct word in first-occurrence order with
     ``value = (count in the row) x ln(N / df)`` -- textbook TF-IDF with exact division.
-    ``N`` counts all input rows; a row of only separators gives an empty list."""
+    ``N`` counts all input rows; a row of only separators gives an empty list.
+
+    Plan: a word-level pass computes document frequencies (partial counts, so only
+    distinct words per task are shuffled); a token pass counts each (row, word) pair
+    with map-side partial aggregation, looks up the word's idf, and regroups per row.
+    Rows without words keep one null token through the outer explode, so they come
+    out with an empty list without a second scan.
+    """
     words = _words(text_col, words_col)
-    n_rows = df.agg(F.count(F.lit(1)).alias("n_rows"))
+    idf = idf_from_counts(document_frequencies(df, words), "exact").select("word", "idf")
     keyed = df.where(_has_text(text_col, words_col)).select(
         F.monotonically_increasing_id().alias("_rk"), id_col, words.alias("_w")
     )
-    toks = explode_words(keyed, "_w", ["_rk", id_col], with_pos=True)
+    toks = keyed.select("_rk", id_col, F.posexplode_outer("_w").alias("_pos", "word"))
     per_row = toks.groupBy("_rk", id_col, "word").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("tf")
     )
-    dfs = per_row.groupBy("word").agg(F.count(F.lit(1)).alias("df")).crossJoin(F.broadcast(n_rows))
-    idf = dfs.select("word", F.log(F.col("n_rows") / F.col("df")).alias("idf"))
-    scored = per_row.join(idf, "word").withColumn("value", F.col("tf") * F.col("idf"))
-    grouped = scored.groupBy("_rk", id_col).agg(
+    scored = lookup_join(per_row, idf, "word", "left").withColumn("value", F.col("tf") * F.col("idf"))
+    return scored.groupBy("_rk", id_col).agg(
         F.transform(
-            F.array_sort(F.collect_list(F.struct("_first", "word", "value"))),
+            F.array_sort(F.collect_list(F.when(F.col("_first").isNotNull(), F.struct("_first", "word", "value")))),
             lambda s: F.struct(s["word"].alias("name"), s["value"].alias("value")),
         ).alias("features")
     ).select(id_col, "features")
-    empty = keyed.where(F.size("_w") == 0).select(id_col, F.array().cast(_EMPTY_PAIRS).alias("features"))
-    return grouped.unionByName(empty)
 
 
 def named_feature_lines(df: DataFrame, id_col: str = "doc_id") -> DataFrame:

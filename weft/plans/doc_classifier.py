@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weft.functions.joins import lookup_join
 from weft.functions.text import lower_whitespace_tokens
 from weft.operators.evaluation import roc_area_of
 from weft.operators.table import seeded_uniform
@@ -61,12 +62,8 @@ def holdout_auc(docs: DataFrame, run: str, train_share: float = 0.8, seed: int =
     ratio = per_word.crossJoin(F.broadcast(totals)).select(
         "word", (F.log(F.col("s1w") + 1) - F.log(F.col("s0w") + 1) + F.col("_norm")).alias("_lr")
     )
-    evidence = (
-        test.select("_rk", F.explode("_tokens").alias("word"))
-        .join(ratio, "word")
-        .groupBy("_rk")
-        .agg(F.sum("_lr").alias("_ev"))
-    )
+    test_tokens = test.select("_rk", F.explode("_tokens").alias("word"))
+    evidence = lookup_join(test_tokens, ratio, "word").groupBy("_rk").agg(F.sum("_lr").alias("_ev"))
     scored = (
         test.select("_rk", "label")
         .join(evidence, "_rk", "left")
