@@ -14,10 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 
-def fit_cached(estimator, points: DataFrame):
-    """Fit with the training points persisted for the estimator's many passes."""
+# Gradient-based linear fits (SVM, logistic, GLM, perceptron) run one small job per
+# iteration; below this many rows per partition, task overhead outweighs parallelism.
+LINEAR_ROWS_PER_PARTITION = 100_000
+
+
+def fit_cached(estimator, points: DataFrame, rows_per_partition: int | None = None):
+    """Fit with the training points persisted for the estimator's many passes.
+
+    With ``rows_per_partition``, the cached points are first coalesced so that each
+    partition holds at least that many rows (a no-op on large inputs).
+    """
     cached = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if rows_per_partition:
+            parts = cached.rdd.getNumPartitions()
+            wanted = max(1, min(parts, cached.count() // rows_per_partition))
+            if wanted < parts:
+                narrowed = cached.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+                cached.unpersist()
+                cached = narrowed
         return estimator.fit(cached)
     finally:
         cached.unpersist()

@@ -35,7 +35,7 @@ from weft.operators import clustering as clu
 from weft.operators import evaluation as ev
 from weft.operators import recommendation as rec
 from weft.operators import regression as reg
-from weft.operators.models import ensemble_trees, fit_cached, save_model, tree_nodes
+from weft.operators.models import LINEAR_ROWS_PER_PARTITION, ensemble_trees, fit_cached, save_model, tree_nodes
 from weft.operators.table import split_lines
 from weft.session import read_table, run_folder
 from weft.sources.libsvm import (
@@ -75,12 +75,12 @@ def _save_predictions(spark: SparkSession, scored: DataFrame, cols: list[str], r
     return result
 
 
-def _train(spark, sf_dir, table, job, make_estimator, label_check=None):
+def _train(spark, sf_dir, table, job, make_estimator, label_check=None, rows_per_partition=None):
     run = run_folder(spark, job)
     points, rows, width = _points(spark, sf_dir, table, run)
     if label_check:
         label_check(rows)
-    model = fit_cached(make_estimator(width, rows), points)
+    model = fit_cached(make_estimator(width, rows), points, rows_per_partition)
     path = save_model(model, f"{run}/model")
     return run, model, path, width
 
@@ -120,7 +120,8 @@ def ratings_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- linear SVM
 def _svm(spark, sf_dir):
-    return _train(spark, sf_dir, "svm_lines", "svm", lambda w, r: clf.linear_svm(100, 0.01), _binary)
+    return _train(spark, sf_dir, "svm_lines", "svm", lambda w, r: clf.linear_svm(100, 0.01), _binary,
+                  LINEAR_ROWS_PER_PARTITION)
 
 
 def svm_train(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def svm_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- logistic regression
 def _logistic(spark, sf_dir):
     return _train(spark, sf_dir, "multi_lines", "logistic", lambda w, r: clf.logistic(10),
-                  lambda rows: check_labels(rows, integral_below=10))
+                  lambda rows: check_labels(rows, integral_below=10), LINEAR_ROWS_PER_PARTITION)
 
 
 def logistic_train(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def logistic_split_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     _binary(train_scan.rows)
     train = to_points(train_scan.rows, width)
     test = to_points(within_width(test_scan.rows, width), width)
-    model = fit_cached(clf.logistic(2), train)
+    model = fit_cached(clf.logistic(2), train, LINEAR_ROWS_PER_PARTITION)
     save_model(model, f"{run}/model")
     scored = clf.positive_probability(LogisticRegressionModel.load(f"{run}/model"), test)
     scored = scored.select("line_no", "label", "prediction", "score")
@@ -286,7 +287,7 @@ def _mlp(spark, sf_dir):
         return clf.perceptron(width, int(top) + 1, (5, 4), 100, 128, 1234)
 
     return _train(spark, sf_dir, "multi_lines", "mlp", make,
-                  lambda rows: check_labels(rows, integral_below=2 ** 31 - 1))
+                  lambda rows: check_labels(rows, integral_below=2 ** 31 - 1), LINEAR_ROWS_PER_PARTITION)
 
 
 def mlp_train(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -302,7 +303,8 @@ def mlp_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- regression
 def _glm(spark, sf_dir):
-    return _train(spark, sf_dir, "reg_lines", "glm", lambda w, r: reg.glm("gaussian", "identity", 10, 0.3))
+    return _train(spark, sf_dir, "reg_lines", "glm", lambda w, r: reg.glm("gaussian", "identity", 10, 0.3),
+                  rows_per_partition=LINEAR_ROWS_PER_PARTITION)
 
 
 def glm_train(spark: SparkSession, sf_dir: str) -> DataFrame:
