@@ -25,12 +25,30 @@ Plan:
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.session import checkpoint_root
 
+# Links per partition of the iterated link table.  Each round is one join and one
+# aggregation; on small graphs the per-task cost of many partitions dominates.
+LINKS_PER_PARTITION = 2_000_000
+
+
+@contextmanager
+def _shuffle_partitions(spark, n: int):
+    """Run the rounds with ``n`` shuffle partitions, restoring the setting after."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
 
 def _links(edges: DataFrame, parts: int) -> DataFrame:
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
@@ -40,25 +58,9 @@ def _links(edges: DataFrame, parts: int) -> DataFrame:
     )
 
 
-def pagerank(
-    edges: DataFrame,
-    reset: float = 0.15,
-    tol: float | None = 1e-4,
-    max_iter: int = 200,
-    rounds: int | None = None,
-    checkpoint_every: int = 5,
-) -> DataFrame:
-    """``(id, rank)`` for every edge endpoint.
-
-    With ``rounds`` set, exactly that many rounds run.  Otherwise rounds repeat until
-    no rank changes by more than ``tol`` in a round (or ``max_iter`` rounds).
-    """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keep = StorageLevel.MEMORY_AND_DISK
-    links = _links(edges.select("src", "dst"), parts)
-
+def _iterate(links, parts, reset, tol, max_iter, rounds, checkpoint_every, keep):
+    """The rounds themselves; returns the last ranks, the cached link table and the
+    constant-rank vertices."""
     targets = links.select(F.col("dst").alias("id")).distinct()
     everyone = links.select(F.col("src").alias("id")).union(targets).distinct()
     fixed = everyone.join(targets, "id", "left_anti").withColumn("rank", F.lit(float(reset)))
@@ -98,6 +100,31 @@ def pagerank(
                     ranks = updated.select("id", "rank")
                     break
         ranks = updated.select("id", "rank")
+    return ranks, iterated, fixed
+
+
+def pagerank(
+    edges: DataFrame,
+    reset: float = 0.15,
+    tol: float | None = 1e-4,
+    max_iter: int = 200,
+    rounds: int | None = None,
+    checkpoint_every: int = 5,
+) -> DataFrame:
+    """``(id, rank)`` for every edge endpoint.
+
+    With ``rounds`` set, exactly that many rounds run.  Otherwise rounds repeat until
+    no rank changes by more than ``tol`` in a round (or ``max_iter`` rounds).
+    """
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    keep = StorageLevel.MEMORY_AND_DISK
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = _links(edges.select("src", "dst"), configured).persist(keep)
+    parts = max(1, min(configured, -(-links.count() // LINKS_PER_PARTITION)))
+    with _shuffle_partitions(spark, parts):
+        ranks, iterated, fixed = _iterate(links, parts, reset, tol, max_iter, rounds, checkpoint_every, keep)
+    links.unpersist()
     iterated.unpersist()
     return ranks.unionByName(fixed.select("id", "rank"))
 
