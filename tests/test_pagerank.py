@@ -42,3 +42,11 @@ def test_random_graph_with_loops_and_parallel_edges(spark):
     exact = reference(edges, 400)
     assert converged.keys() == exact.keys()
     assert all(abs(converged[k] - exact[k]) <= 1e-3 * exact[k] for k in exact)
+
+
+def test_normalized_ranks_sum_to_vertex_count(spark):
+    e = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "src long, dst long")
+    got = {r["id"]: r["rank"] for r in pagerank(e, normalize=True).collect()}
+    raw = {1: 0.15, 2: 0.21375, 3: 0.3954375}
+    assert sum(got.values()) == pytest.approx(3.0)
+    assert got == pytest.approx({k: v * 3 / sum(raw.values()) for k, v in raw.items()})

@@ -110,11 +110,14 @@ def pagerank(
     max_iter: int = 200,
     rounds: int | None = None,
     checkpoint_every: int = 5,
+    normalize: bool = False,
 ) -> DataFrame:
     """``(id, rank)`` for every edge endpoint.
 
     With ``rounds`` set, exactly that many rounds run.  Otherwise rounds repeat until
-    no rank changes by more than ``tol`` in a round (or ``max_iter`` rounds).
+    no rank changes by more than ``tol`` in a round (or ``max_iter`` rounds).  With
+    ``normalize``, ranks are rescaled to sum to the number of vertices, which restores
+    the mass lost at vertices without out-edges.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -126,7 +129,13 @@ def pagerank(
         ranks, iterated, fixed = _iterate(links, parts, reset, tol, max_iter, rounds, checkpoint_every, keep)
     links.unpersist()
     iterated.unpersist()
-    return ranks.unionByName(fixed.select("id", "rank"))
+    result = ranks.unionByName(fixed.select("id", "rank"))
+    if normalize:
+        totals = result.agg(F.count(F.lit(1)).alias("_n"), F.sum("rank").alias("_s"))
+        result = result.crossJoin(F.broadcast(totals)).select(
+            "id", (F.col("rank") * F.col("_n") / F.col("_s")).alias("rank")
+        )
+    return result
 
 
 def named_ranks(ranks: DataFrame, names: DataFrame) -> DataFrame:

@@ -106,21 +106,25 @@ def word_tfidf(
     ).select(id_col, "features")
 
 
-def tfidf_document_weights(
-    df: DataFrame, text_col: str = "sentence", words_col: str | None = None, id_col: str = "doc_id"
+def weighted_terms(
+    df: DataFrame,
+    idf: DataFrame,
+    text_col: str = "sentence",
+    words_col: str | None = None,
+    id_col: str = "doc_id",
+    keep_empty: bool = True,
 ) -> DataFrame:
     """Per row with text, each distinct word in first-occurrence order with
-    ``value = (count in the row) x ln(N / df)`` -- textbook TF-IDF with exact division.
-    ``N`` counts all input rows; a row of only separators gives an empty list.
+    ``value = (count in the row) x idf``, idf taken from the ``(word, idf)`` table.
+    Words missing from it are dropped; a row left without words keeps an empty list
+    when ``keep_empty`` is set and is dropped otherwise.
 
-    Plan: a word-level pass computes document frequencies (partial counts, so only
-    distinct words per task are shuffled); a token pass counts each (row, word) pair
-    with map-side partial aggregation, looks up the word's idf, and regroups per row.
+    Plan: one token pass counts each (row, word) pair with map-side partial
+    aggregation, looks up the word's idf (size-checked broadcast) and regroups per row.
     Rows without words keep one null token through the outer explode, so they come
     out with an empty list without a second scan.
     """
     words = _words(text_col, words_col)
-    idf = idf_from_counts(document_frequencies(df, words), "exact").select("word", "idf")
     keyed = df.where(_has_text(text_col, words_col)).select(
         F.monotonically_increasing_id().alias("_rk"), id_col, words.alias("_w")
     )
@@ -128,13 +132,26 @@ def tfidf_document_weights(
     per_row = toks.groupBy("_rk", id_col, "word").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("tf")
     )
-    scored = lookup_join(per_row, idf, "word", "left").withColumn("value", F.col("tf") * F.col("idf"))
-    return scored.groupBy("_rk", id_col).agg(
+    scored = lookup_join(per_row, idf.select("word", "idf"), "word", "left")
+    scored = scored.withColumn("value", F.col("tf") * F.col("idf"))
+    known = F.col("_first").isNotNull() & F.col("idf").isNotNull()
+    out = scored.groupBy("_rk", id_col).agg(
         F.transform(
-            F.array_sort(F.collect_list(F.when(F.col("_first").isNotNull(), F.struct("_first", "word", "value")))),
+            F.array_sort(F.collect_list(F.when(known, F.struct("_first", "word", "value")))),
             lambda s: F.struct(s["word"].alias("name"), s["value"].alias("value")),
         ).alias("features")
     ).select(id_col, "features")
+    return out if keep_empty else out.where(F.size("features") > 0)
+
+
+def tfidf_document_weights(
+    df: DataFrame, text_col: str = "sentence", words_col: str | None = None, id_col: str = "doc_id"
+) -> DataFrame:
+    """Textbook TF-IDF: ``(count in the row) x ln(N / df)`` with exact division, ``N``
+    counting all input rows; a row of only separators gives an empty list."""
+    words = _words(text_col, words_col)
+    idf = idf_from_counts(document_frequencies(df, words), "exact").select("word", "idf")
+    return weighted_terms(df, idf, text_col, words_col, id_col, keep_empty=True)
 
 
 def named_feature_lines(df: DataFrame, id_col: str = "doc_id") -> DataFrame:

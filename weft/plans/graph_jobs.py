@@ -42,6 +42,12 @@ def pagerank_fixed_rounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _ranked(spark, pr.pagerank(_edges(spark, sf_dir, run), 0.15, rounds=10), run)
 
 
+def pagerank_normalized(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Converged ranks rescaled to sum to the number of vertices."""
+    run = run_folder(spark, "pagerank_normalized")
+    return _ranked(spark, pr.pagerank(_edges(spark, sf_dir, run), 0.15, tol=1e-4, normalize=True), run)
+
+
 def pagerank_named(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Converged ranks joined to vertex names."""
     run = run_folder(spark, "pagerank_named")

@@ -132,6 +132,17 @@ def word_tfidf(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored
 
 
+def word_tfidf_document_tf(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, each distinct word scored by its count in the document times the
+    stored floored idf: features that do not depend on how many rows share a batch."""
+    run = run_folder(spark, "word_tfidf_document_tf")
+    docs = read_table(spark, sf_dir, "docs")
+    idf = _persisted(spark, wts.idf_table(docs, "sentence"), f"{run}/idf")
+    scored = _persisted(spark, wts.weighted_terms(docs, idf, "sentence", keep_empty=False), f"{run}/features")
+    write_line_folder(wts.named_feature_lines(scored), f"{run}/lines")
+    return scored
+
+
 def tfidf_document_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = wts.tfidf_document_weights(read_table(spark, sf_dir, "docs"), "sentence")
     return _persisted(spark, out, f"{run_folder(spark, 'tfidf_document_weights')}/features")
