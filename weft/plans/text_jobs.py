@@ -79,8 +79,8 @@ def split_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     a, b = tbl.split_lines(read_table(spark, sf_dir, "svm_lines"), 0.5, SEED, key_cols=["line_no", "value"])
     write_line_folder(a, f"{run}/A")
     write_line_folder(b, f"{run}/B")
-    side_a = spark.read.text(f"{run}/A").select(F.lit("A").alias("side"), "value")
-    side_b = spark.read.text(f"{run}/B").select(F.lit("B").alias("side"), "value")
+    side_a = a.select(F.lit("A").alias("side"), "value")
+    side_b = b.select(F.lit("B").alias("side"), "value")
     return side_a.unionByName(side_b)
 
 
