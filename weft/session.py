@@ -50,12 +50,18 @@ def spread(df):
     A Parquet file written as one row group cannot be split, so it is scanned by one
     task and every stage after it -- parsing, and each pass of a model fit over the
     cached rows -- would run in one task too.  Large inputs arrive in many splits and
-    pass through untouched.
+    pass through untouched, in their deterministic scan order.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Rows arrive from a shuffle in fetch order, which can differ when a partition is
+    # recomputed; sorting by content makes the order -- and any row numbering done
+    # on it -- the same on every attempt.  Equal rows are interchangeable.
+    from pyspark.sql import functions as F
+
+    atomic = [n for n, t in df.dtypes if not t.startswith(("array", "map", "struct"))]
+    return df.repartition(cores).sortWithinPartitions(F.xxhash64(*df.columns), *atomic)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str):
