@@ -111,3 +111,44 @@ def test_hashed_tfidf_laws(spark):
     rows = {r["doc_id"]: r["features"] for r in out.collect()}
     assert all(len(v) == 20 and min(v) >= 0 for v in rows.values())
     assert rows[1] == rows[2] and sum(rows[3]) == 0
+
+
+def _all_cuts(run, max_len):
+    if not run:
+        yield []
+        return
+    for n in range(1, min(max_len, len(run)) + 1):
+        for rest in _all_cuts(run[n:], max_len):
+            yield [run[:n], *rest]
+
+
+def test_best_path_equals_exhaustive_search(spark, data_root):
+    import os
+    import random
+
+    lexicon = spark.read.parquet(os.path.join(data_root, "sf0.001", "lexicon.parquet"))
+    freqs = seg.load_dictionary(lexicon)
+    log_total = math.log(sum(freqs.values()))
+    log_freq = {w: math.log(f) - log_total for w, f in freqs.items()}
+    max_len = max(len(w) for w in log_freq)
+    words = sorted(log_freq)
+    rng = random.Random(9)
+    for _ in range(200):
+        run = "".join(rng.choice(words) for _ in range(rng.randint(1, 3)))[:9]
+        run += "".join(chr(0x4E00 + rng.randint(0, 20000)) for _ in range(rng.randint(0, 2)))
+
+        def score(cut):
+            total = 0.0
+            for piece in cut:
+                if piece in log_freq:
+                    total += log_freq[piece]
+                elif len(piece) == 1:
+                    total += -log_total
+                else:
+                    return None
+            return total
+
+        scored = [(score(c), c) for c in _all_cuts(run, max_len)]
+        best = max(s for s, _ in scored if s is not None)
+        got = seg.best_path(run, log_freq, -log_total, max_len)
+        assert score(got) == pytest.approx(best, abs=1e-9)
