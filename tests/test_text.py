@@ -152,3 +152,17 @@ def test_best_path_equals_exhaustive_search(spark, data_root):
         best = max(s for s, _ in scored if s is not None)
         got = seg.best_path(run, log_freq, -log_total, max_len)
         assert score(got) == pytest.approx(best, abs=1e-9)
+
+
+def test_distributed_dictionary_path_matches_broadcast(spark, data_root):
+    import os
+
+    folder = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(os.path.join(folder, "docs.parquet"))
+    lex = spark.read.parquet(os.path.join(folder, "lexicon.parquet"))
+    for index_mode in (False, True):
+        shipped = seg.segment(docs, lex, "sentence", "w", index_mode)
+        joined = seg.segment(docs, lex, "sentence", "w", index_mode, max_broadcast_words=10)
+        a = sorted((r["doc_id"], r["sentence"] or "", tuple(r["w"] or ["<null>"])) for r in shipped.collect())
+        b = sorted((r["doc_id"], r["sentence"] or "", tuple(r["w"] or ["<null>"])) for r in joined.collect())
+        assert a == b

@@ -45,6 +45,12 @@ def clean_dictionary(lexicon: DataFrame, word_col: str = "word", freq_col: str =
     )
 
 
+def dictionary_stats(cleaned: DataFrame) -> tuple[int, float, int]:
+    """``(words, total frequency, longest word)`` of a cleaned dictionary."""
+    row = cleaned.agg(F.count(F.lit(1)), F.sum("freq"), F.max(F.length("word"))).first()
+    return int(row[0]), float(row[1] or 0.0), int(row[2] or 1)
+
+
 def load_dictionary(lexicon: DataFrame) -> dict[str, float]:
     """The cleaned dictionary as a Python dict, refusing one above the size bound."""
     cleaned = clean_dictionary(lexicon)
@@ -100,15 +106,27 @@ def segment_text(text: str, log_freq: dict[str, float], unknown: float, max_len:
 
 
 def segment(df: DataFrame, lexicon: DataFrame, input_col: str = "sentence", output_col: str = "words",
-            index_mode: bool = False) -> DataFrame:
-    """Add ``output_col``: the words of ``input_col`` (null stays null)."""
+            index_mode: bool = False, max_broadcast_words: int = MAX_DICTIONARY_WORDS) -> DataFrame:
+    """Add ``output_col``: the words of ``input_col`` (null stays null).
+
+    A dictionary of at most ``max_broadcast_words`` words is shipped to executors once.
+    A larger one stays distributed: each row's candidate substrings are joined to it
+    and the row receives only the dictionary words it contains.
+    """
+    cleaned = clean_dictionary(lexicon)
+    count, total, longest = dictionary_stats(cleaned)
+    unknown = -math.log(total or 1.0)
+    if count <= max_broadcast_words:
+        return _segment_broadcast(df, cleaned, input_col, output_col, index_mode, total, longest)
+    return _segment_joined(df, cleaned, input_col, output_col, index_mode, unknown, longest)
+
+
+def _segment_broadcast(df, cleaned, input_col, output_col, index_mode, total, longest):
     spark = df.sparkSession
-    freqs = load_dictionary(lexicon)
-    total = sum(freqs.values()) or 1.0
-    log_total = math.log(total)
+    log_total = math.log(total or 1.0)
+    freqs = {r["word"]: float(r["freq"]) for r in cleaned.collect()}
     log_freq = {w: math.log(f) - log_total for w, f in freqs.items() if f > 0}
-    max_len = max((len(w) for w in log_freq), default=1)
-    shipped = spark.sparkContext.broadcast((log_freq, -log_total, max(max_len, 1)))
+    shipped = spark.sparkContext.broadcast((log_freq, -log_total, max(longest, 1)))
 
     @F.pandas_udf(ArrayType(StringType()))
     def _segment(texts: pd.Series) -> pd.Series:
@@ -116,3 +134,38 @@ def segment(df: DataFrame, lexicon: DataFrame, input_col: str = "sentence", outp
         return texts.map(lambda t: None if t is None else segment_text(t, lf, unknown, ml, index_mode))
 
     return df.withColumn(output_col, _segment(F.col(input_col)))
+
+
+def _segment_joined(df, cleaned, input_col, output_col, index_mode, unknown, longest):
+    log_total = -unknown
+    keyed = df.withColumn("_rk", F.monotonically_increasing_id())
+    runs = F.regexp_extract_all(F.col(input_col), F.lit("([\\u4e00-\\u9fff]+)"), F.lit(1))
+    pieces = keyed.select("_rk", F.explode_outer(runs).alias("_run")).where(F.col("_run").isNotNull()).select(
+        "_rk",
+        F.explode(F.expr(
+            f"flatten(transform(sequence(1, length(_run)), i -> "
+            f"transform(sequence(1, least({int(longest)}, length(_run) - i + 1)), n -> substring(_run, i, n))))"
+        )).alias("_piece"),
+    ).distinct()
+    words = cleaned.where(F.col("freq") > 0).select(
+        F.col("word").alias("_piece"), (F.log("freq") - F.lit(log_total)).alias("_lp")
+    )
+    found = pieces.join(words, "_piece").groupBy("_rk").agg(
+        F.collect_list("_piece").alias("_words"), F.collect_list("_lp").alias("_lps")
+    )
+    joined = keyed.join(found, "_rk", "left")
+
+    @F.pandas_udf(ArrayType(StringType()))
+    def _segment(texts: pd.Series, found_words: pd.Series, found_lps: pd.Series) -> pd.Series:
+        out = []
+        for t, ws, lps in zip(texts, found_words, found_lps):
+            if t is None:
+                out.append(None)
+                continue
+            lex = {} if ws is None else dict(zip(ws, lps))
+            out.append(segment_text(t, lex, unknown, max(longest, 1), index_mode))
+        return pd.Series(out)
+
+    return joined.withColumn(output_col, _segment(F.col(input_col), F.col("_words"), F.col("_lps"))).drop(
+        "_rk", "_words", "_lps"
+    )
