@@ -20,8 +20,10 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -30,6 +32,10 @@ from pyspark.sql.types import ArrayType, StringType
 # data that does not grow with the corpus.
 MAX_DICTIONARY_WORDS = 5_000_000
 
+# The UDF below calls this module's helpers; shipping them by value means executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _RUNS = re.compile("([\u4e00-\u9fff]+)")
 _OTHER_TOKENS = re.compile(r"[^\W_]+|[\W_]")
 
@@ -114,18 +120,19 @@ def segment(df: DataFrame, lexicon: DataFrame, input_col: str = "sentence", outp
     and the row receives only the dictionary words it contains.
     """
     cleaned = clean_dictionary(lexicon)
-    count, total, longest = dictionary_stats(cleaned)
-    unknown = -math.log(total or 1.0)
-    if count <= max_broadcast_words:
-        return _segment_broadcast(df, cleaned, input_col, output_col, index_mode, total, longest)
-    return _segment_joined(df, cleaned, input_col, output_col, index_mode, unknown, longest)
+    head = cleaned.limit(max_broadcast_words + 1).collect()
+    if len(head) <= max_broadcast_words:
+        freqs = {r["word"]: float(r["freq"]) for r in head}
+        return _segment_broadcast(df, freqs, input_col, output_col, index_mode)
+    _, total, longest = dictionary_stats(cleaned)
+    return _segment_joined(df, cleaned, input_col, output_col, index_mode, -math.log(total or 1.0), longest)
 
 
-def _segment_broadcast(df, cleaned, input_col, output_col, index_mode, total, longest):
+def _segment_broadcast(df, freqs, input_col, output_col, index_mode):
     spark = df.sparkSession
-    log_total = math.log(total or 1.0)
-    freqs = {r["word"]: float(r["freq"]) for r in cleaned.collect()}
+    log_total = math.log(sum(freqs.values()) or 1.0)
     log_freq = {w: math.log(f) - log_total for w, f in freqs.items() if f > 0}
+    longest = max((len(w) for w in log_freq), default=1)
     shipped = spark.sparkContext.broadcast((log_freq, -log_total, max(longest, 1)))
 
     @F.pandas_udf(ArrayType(StringType()))
