@@ -56,12 +56,17 @@ def spread(df):
     if df.rdd.getNumPartitions() >= cores:
         return df
     # Rows arrive from a shuffle in fetch order, which can differ when a partition is
-    # recomputed; sorting by content makes the order -- and any row numbering done
-    # on it -- the same on every attempt.  Equal rows are interchangeable.
+    # recomputed; sorting on each row's position in the scan (deterministic for a file
+    # split) makes the order -- and any row numbering done on it -- the same on every
+    # attempt, while scans still read only the columns a job uses.
     from pyspark.sql import functions as F
 
-    atomic = [n for n, t in df.dtypes if not t.startswith(("array", "map", "struct"))]
-    return df.repartition(cores).sortWithinPartitions(F.xxhash64(*df.columns), *atomic)
+    return (
+        df.withColumn("_scan_pos", F.monotonically_increasing_id())
+        .repartition(cores)
+        .sortWithinPartitions("_scan_pos")
+        .drop("_scan_pos")
+    )
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str):
