@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weft.llm.encoding import ID_BYTES, TextEncoder
+from weft.llm.encoding import ID_BYTES, task_encoder
 
 BLOCK_IDS = 1 << 16
 BLOCKS = (
@@ -86,7 +86,7 @@ def write_token_files(
         raise ValueError(f"unit must be 'byte' or 'bit', not {unit!r}")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(definition), TaskContext.get().partitionId()
+        encoder, part = task_encoder(definition), TaskContext.get().partitionId()
         end = np.array([end_id], dtype="<u4").tobytes()
         size, block, doc_no = block_ids * ID_BYTES, 0, 0
         held, inside = bytearray(), []
