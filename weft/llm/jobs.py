@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weft.llm import packing, simhash, token_files
+from weft.llm import packing, quality, simhash, token_files
 from weft.llm.encoding import read_definition
 from weft.session import run_folder, table_path
 
@@ -31,3 +31,11 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose SimHash fingerprints differ in at most three bits."""
     return simhash.near_duplicates(documents(spark, folder), shingle_words=3, radius=3)
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by text statistics and rules learned from the labels."""
+    labels = spark.read.parquet(table_path(folder, "labels"))
+    judged, _ = quality.judge_documents(documents(spark, folder), labels)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
