@@ -6,8 +6,9 @@ Each job takes a session and the folder, reads whole tables and returns its resu
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from weft.llm import packing, quality, simhash, token_files
+from weft.llm import mixing, packing, quality, sharding, simhash, token_files, toxicity
 from weft.llm.encoding import read_definition
 from weft.session import run_folder, table_path
 
@@ -39,3 +40,23 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged, _ = quality.judge_documents(documents(spark, folder), labels)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def score_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade every document's toxicity with a model fitted on the labelled ones."""
+    labels = spark.read.parquet(table_path(folder, "labels"))
+    docs = documents(spark, folder)
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+
+
+def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat small sources up to one and a half times to even out the mixture."""
+    mixed, mixture = mixing.mix_sources(documents(spark, folder))
+    weight = F.coalesce(*[F.when(F.col("source").eqNullSafe(F.lit(s)), F.lit(w)) for s, w in mixture.weights.items()], F.lit(0.0))
+    return mixed.select("doc_id", "source", "n_chars", weight.alias("weight"), "mix_pass", "mix_block", "mix_row")
+
+
+def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Place every document in one of 256 shards."""
+    shards = [f"shard-{i:03d}" for i in range(256)]
+    return sharding.place_documents(documents(spark, folder), shards).drop("text")
