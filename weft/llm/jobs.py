@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import mixing, packing, quality, sharding, simhash, token_files, toxicity
+from weft.llm import line_dedup, mixing, packing, quality, sharding, simhash, token_files, toxicity
 from weft.llm.encoding import read_definition
 from weft.session import run_folder, table_path
 
@@ -60,3 +60,8 @@ def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in one of 256 shards."""
     shards = [f"shard-{i:03d}" for i in range(256)]
     return sharding.place_documents(documents(spark, folder), shards).drop("text")
+
+
+def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without lines that repeat an earlier line, or nearly do."""
+    return line_dedup.drop_repeated_lines(documents(spark, folder))
