@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import line_dedup, mixing, packing, quality, sharding, simhash, token_files, toxicity
+from weft.llm import licenses, line_dedup, mixing, neighbours, packing, quality, sharding, simhash, token_files, toxicity
 from weft.llm.encoding import read_definition
 from weft.session import run_folder, table_path
 
@@ -65,3 +65,14 @@ def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without lines that repeat an earlier line, or nearly do."""
     return line_dedup.drop_repeated_lines(documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every 20th one, by inner product."""
+    vectors = spark.read.parquet(table_path(folder, "embeddings"))
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with its place."""
+    return licenses.scan_licenses(documents(spark, folder))

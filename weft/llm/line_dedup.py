@@ -30,16 +30,20 @@ BLANKS = " \t\n\x0b\f\r"
 
 
 def line_sets(docs: DataFrame) -> DataFrame:
-    """Every line of ``docs(doc_id, text)`` with at least five words: its place ``at``,
-    a hash of its words and its set of shingle hashes."""
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """Every line of ``docs(doc_id, text)``: its place ``at``, a hash of its words and its
+    set of shingle hashes, which is null below five words."""
+    # Outer explodes and nulls for short lines: filters here would make Spark split twice.
+    lines = docs.where("doc_id is not null").select(
+        "doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
+    )
     lines = lines.select(
         F.struct("doc_id", "line_no").alias("at"), F.split(F.btrim("line", F.lit(BLANKS)), r"[ \t-\r]+").alias("w")
-    ).where(F.size("w") >= SHINGLE_WORDS)
+    )
     shingles = F.transform(
         F.sequence(F.lit(0), F.size("w") - SHINGLE_WORDS), lambda i: F.hash(*[F.get("w", i + k) for k in range(SHINGLE_WORDS)])
     )
-    return lines.select("at", F.xxhash64("w").alias("line"), F.array_distinct(shingles).alias("tokens"))
+    tokens = F.when(F.size("w") >= SHINGLE_WORDS, F.array_distinct(shingles))
+    return lines.select("at", F.xxhash64("w").alias("line"), tokens.alias("tokens"))
 
 
 def _least_overlap(a: Column, b: Column, similarity: float) -> Column:
@@ -59,7 +63,7 @@ def _postings(lines: DataFrame, similarity: float) -> DataFrame:
     n = F.size("tokens")
     ranked = F.sort_array(F.transform("tokens", lambda t: F.struct(rank(t).alias("rank"), t.alias("token"))))
     prefix = F.slice(ranked, 1, (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))
-    rows = lines.select("at", "line", n.alias("n"), F.posexplode(prefix).alias("i", "token"))
+    rows = lines.select("at", "line", n.alias("n"), F.posexplode_outer(prefix).alias("i", "token"))
     rows = rows.withColumn("token", F.col("token.token"))
     shared = Window.partitionBy("token")
     rows = rows.withColumn("least", F.min("line").over(shared)).withColumn("most", F.max("line").over(shared))
@@ -88,7 +92,7 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id, line_no`` (from 0) of every line that an earlier one matches."""
-    lines = stored(line_sets(docs), "line-sets")
+    lines = stored(line_sets(docs), "line-sets").where("tokens is not null")
     firsts = lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     postings = _postings(lines, similarity)
 

@@ -172,6 +172,15 @@ def fit_toxicity(
     return OrdinalModel(dict(zip(number, weights.tolist())), thresholds.tolist())
 
 
+def _scores(texts: pa.Array, known: _WordFeatures, weights: np.ndarray) -> np.ndarray:
+    scores = np.zeros(len(texts))
+    for row, text in enumerate(texts):
+        counts = feature_counts(text.as_py(), known)
+        if counts:
+            scores[row] = weights[list(counts)] @ np.log1p(list(counts.values()))
+    return scores
+
+
 def score_toxicity(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, severity`` (the expected grade), ``toxic_probability`` and ``toxic``.
 
@@ -184,15 +193,23 @@ def score_toxicity(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id",
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordFeatures(number)
         for batch in batches:
-            scores = np.zeros(batch.num_rows)
-            for row, text in enumerate(batch.column(1)):
-                counts = feature_counts(text.as_py(), known)
-                if counts:
-                    scores[row] = weights[list(counts)] @ np.log1p(list(counts.values()))
-            chance = model.probabilities(scores)
+            chance = model.probabilities(_scores(batch.column(1), known, weights))
             toxic = 1 - chance[:, 0]
             columns = [batch.column(0), pa.array(chance @ np.arange(chance.shape[1])), pa.array(toxic), pa.array(toxic > 0.5)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "severity", "toxic_probability", "toxic"])
 
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return docs.mapInArrow(score, "doc_id long, severity double, toxic_probability double, toxic boolean")
+
+
+def drop_toxic(docs: DataFrame, model: OrdinalModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that the model doesn't find toxic, with all their columns."""
+    number = {feature: i for i, feature in enumerate(model.weights)}
+    weights, at = np.array([*model.weights.values(), 0.0]), docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordFeatures(number)
+        for batch in batches:
+            yield batch.filter(pa.array(model.probabilities(_scores(batch.column(at), known, weights))[:, 0] >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
