@@ -143,9 +143,14 @@ def scan_licenses(
     slack = F.ceil(n * (1 - containment)).cast("int")
     first = F.greatest(F.col("start") - slack, F.lit(0))
     region = F.slice("hashes", first + 1, n + 2 * slack)
-    share = F.size(F.array_intersect("template", region)) / F.size(F.array_distinct("template"))
-    places = pairs.select("doc_id", "row", "license", F.greatest("start", F.lit(0)).alias("at_word"), n.alias("n"), share.alias("containment"))
-    places = places.where(F.col("containment") >= containment).distinct()
+    common = F.array_intersect(region, "template")
+    places = pairs.select("doc_id", "row", "license", "template", n.alias("n"), first.alias("first"), region.alias("r"), common.alias("c"))
+    places = places.where(F.size("c") >= containment * F.size(F.array_distinct("template")))
+    # The first shared shingle tells where the template begins.
+    begin = F.col("first") + F.array_position("r", F.col("c")[0]) - F.array_position("template", F.col("c")[0])
+    share = F.size("c") / F.size(F.array_distinct("template"))
+    places = places.groupBy("doc_id", "row", "license", "n", F.greatest(begin, F.lit(0)).alias("at_word"))
+    places = places.agg(F.max(share).alias("containment"))
     # Places of one notice that differ by words put in or left out are one.
     before = F.lag("at_word").over(Window.partitionBy("row", "license").orderBy("at_word", "containment"))
     places = places.withColumn("before", before).where("before is null or at_word - before >= n")

@@ -36,9 +36,10 @@ def line_sets(docs: DataFrame) -> DataFrame:
     lines = docs.where("doc_id is not null").select(
         "doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
     )
-    lines = lines.select(
-        F.struct("doc_id", "line_no").alias("at"), F.split(F.btrim("line", F.lit(BLANKS)), r"[ \t-\r]+").alias("w")
-    )
+    # Splitting at single spaces is much faster, and most lines have no other blanks.
+    plain = ~F.col("line").rlike(r"[\t-\r]|  |^ | $")
+    words = F.when(plain, F.split("line", " ")).otherwise(F.split(F.btrim("line", F.lit(BLANKS)), r"[ \t-\r]+"))
+    lines = lines.select(F.struct("doc_id", "line_no").alias("at"), words.alias("w"))
     shingles = F.transform(
         F.sequence(F.lit(0), F.size("w") - SHINGLE_WORDS), lambda i: F.hash(*[F.get("w", i + k) for k in range(SHINGLE_WORDS)])
     )
@@ -57,14 +58,14 @@ def _postings(lines: DataFrame, similarity: float) -> DataFrame:
     # One byte for every bucket, so its size does not depend on the corpus.
     rarity = bytearray(BUCKETS)
     for row in counts.collect():
-        rarity[row["b"]] = min(255, int(8 * log2(1 + row["n"])))
-    rank = lambda token: F.substring(F.lit(rarity), bucket(token) + 1, F.lit(1))
+        rarity[row["b"]] = min(127, int(3 * log2(1 + row["n"])))  # an ASCII character
+    rank = lambda token: F.ascii(F.substring(F.lit(rarity), bucket(token) + 1, F.lit(1)).cast("string")).cast("long")
 
     n = F.size("tokens")
-    ranked = F.sort_array(F.transform("tokens", lambda t: F.struct(rank(t).alias("rank"), t.alias("token"))))
+    unsigned = lambda token: token.cast("long").bitwiseAND(F.lit(2**32 - 1))
+    ranked = F.sort_array(F.transform("tokens", lambda t: F.shiftleft(rank(t), 32).bitwiseOR(unsigned(t))))
     prefix = F.slice(ranked, 1, (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))
     rows = lines.select("at", "line", n.alias("n"), F.posexplode_outer(prefix).alias("i", "token"))
-    rows = rows.withColumn("token", F.col("token.token"))
     shared = Window.partitionBy("token")
     rows = rows.withColumn("least", F.min("line").over(shared)).withColumn("most", F.max("line").over(shared))
     rows = rows.where("least < most").groupBy("token", "line", "n", "i").agg(F.min("at").alias("at"))

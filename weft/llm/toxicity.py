@@ -124,7 +124,7 @@ def _telling_features(labelled: DataFrame, max_features: int, min_documents: int
         F.sum(F.when(~F.col("toxic"), F.col("n")).otherwise(0)).alias("b"),
     )
     odds = F.log((F.col("a") + 0.5) / (totals[True] + 1)) - F.log((F.col("b") + 0.5) / (totals[False] + 1))
-    found = found.where(F.col("a") + F.col("b") >= min_documents).select("feature", "a", odds.alias("odds"))
+    found = found.where(F.col("a") + F.col("b") >= min_documents).select("feature", "a", odds.alias("odds")).where("odds > 1")
     best = found.orderBy((F.col("odds") * F.sqrt(F.col("a") + 0.5)).desc(), "feature").limit(max_features)
     return [(r["feature"], r["odds"]) for r in best.collect()]
 
@@ -168,7 +168,7 @@ def fit_toxicity(
     amount = np.bincount(rows, clearly[columns] * counts, minlength=len(found))
     toxic = found["toxic"].to_numpy(dtype=bool)
     grades = np.where(toxic, 1 + (amount > np.median(amount[toxic])), 0)
-    weights, thresholds = fit_cumulative_link(rows, columns, np.log1p(counts), grades, len(telling))
+    weights, thresholds = fit_cumulative_link(rows, columns, 1 + np.log(counts), grades, len(telling))
     return OrdinalModel(dict(zip(number, weights.tolist())), thresholds.tolist())
 
 
@@ -177,7 +177,7 @@ def _scores(texts: pa.Array, known: _WordFeatures, weights: np.ndarray) -> np.nd
     for row, text in enumerate(texts):
         counts = feature_counts(text.as_py(), known)
         if counts:
-            scores[row] = weights[list(counts)] @ np.log1p(list(counts.values()))
+            scores[row] = weights[list(counts)] @ (1 + np.log(list(counts.values())))
     return scores
 
 
