@@ -14,6 +14,7 @@ from weft.operators import classification as clf
 from weft.operators import regression as reg
 from weft.operators.models import fit_cached, save_model, tree_nodes
 from weft.session import run_folder
+from weft.sources.libsvm import known_features, scan_libsvm, to_points
 
 
 POINTS = StructType([StructField("line_no", LongType()), StructField("label", DoubleType()),
@@ -114,3 +115,13 @@ def test_survival_quantiles_increase(spark):
     assert terms["scale"] > 0 and terms["f1"] > 0
     q = model.transform(df).select("quantiles").first()[0]
     assert q[0] < q[1]
+
+
+def test_lines_wider_than_the_model_are_scored(spark):
+    lines = spark.createDataFrame([(1, "1 1:2.0 3:1.0"), (2, "0 2:1.0 9:4.0"), (3, "1 8:1.0")], "line_no long, value string")
+    rows = known_features(scan_libsvm(lines).rows, 3)
+    found = {r["line_no"]: (r["indices"], r["values"]) for r in rows.collect()}
+    assert found == {1: ([0, 2], [2.0, 1.0]), 2: ([1], [1.0]), 3: ([], [])}
+    points = to_points(rows, 3)
+    for estimator in (clf.naive_bayes(1.0), clf.linear_svm(5, 0.01), clf.decision_tree("gini", 3, 32)):
+        assert fit_cached(estimator, points).transform(points).count() == 3

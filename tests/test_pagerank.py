@@ -50,3 +50,9 @@ def test_normalized_ranks_sum_to_vertex_count(spark):
     raw = {1: 0.15, 2: 0.21375, 3: 0.3954375}
     assert sum(got.values()) == pytest.approx(3.0)
     assert got == pytest.approx({k: v * 3 / sum(raw.values()) for k, v in raw.items()})
+
+
+def test_unconverged_ranks_are_an_error(spark):
+    e = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 1)], "src long, dst long")
+    with pytest.raises(RuntimeError, match="still change"):
+        pagerank(e, max_iter=2)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.utils import CapturedException
 
 from weft.operators.table import malformed_lines
-from weft.sources.libsvm import libsvm_width, scan_libsvm
+from weft.sources.libsvm import libsvm_text, libsvm_width, scan_libsvm
 from weft.sources.lines import (
+    write_line_folder,
     lines_to_table,
     scan_dense,
     scan_edges,
@@ -87,3 +89,15 @@ def test_table_to_lines_spells_nulls(spark):
     df = spark.createDataFrame([("a", None, "b", 1.0, 7)], "x string, y string, z string, d double, n bigint")
     assert table_to_lines(df, ["x", "y", "z"], ",").first()[0] == "a,null,b"
     assert table_to_lines(df, ["n", "d"], "\\t").first()[0] == "7\t1.0"
+
+
+def test_each_value_stays_one_text_line(spark, tmp_path):
+    rows = spark.createDataFrame([("a\nb:1.0",), ("c\r:2.0",), ("d",)], "value string")
+    write_line_folder(rows, str(tmp_path / "lines"))
+    assert sorted(r[0] for r in spark.read.text(str(tmp_path / "lines")).collect()) == ["a\\nb:1.0", "c\\r:2.0", "d"]
+
+
+def test_a_label_without_features_reads_back(spark):
+    rows = spark.createDataFrame([(1.0, [], []), (0.0, [1], [2.5])], "label double, indices array<int>, values array<double>")
+    text = rows.select(F.monotonically_increasing_id().alias("line_no"), libsvm_text(F.col("label"), F.col("indices"), F.col("values")).alias("value"))
+    assert {r["value"] for r in text.collect()} == {"1.0", "0.0 2:2.5"} and scan_libsvm(text).rows.count() == 2

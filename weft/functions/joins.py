@@ -1,30 +1,24 @@
 """Joining large token tables to word-level lookup tables.
 
 A lookup table (idf weights, a vocabulary) usually has far fewer rows than the token
-table it annotates, but nothing bounds it: junk words grow with the corpus.  So the
-lookup is materialized once into a reliable checkpoint (which also cuts its lineage),
-its rows are counted, and it is broadcast only below a fixed row bound.  Above the
-bound both sides are shuffled on the key and sort-merged, and adaptive execution splits
-partitions of very frequent words.  Leaving the choice to size estimates made before
-anything runs can broadcast the token side instead when inputs are small.
+table it annotates, but nothing bounds it: junk words grow with the corpus.  So it is
+written once as Parquet, which tells Spark its true size.  Spark then broadcasts it below
+``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles both sides on the key and
+splits the partitions of very frequent words.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from weft.session import checkpoint_root
+from weft.session import run_folder
 
-BROADCAST_ROW_LIMIT = 1_000_000
 
+def lookup_join(big: DataFrame, lookup: DataFrame, on, how: str = "inner") -> DataFrame:
+    """``big.join(lookup, on, how)`` with the lookup table written first.
 
-def lookup_join(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``big.join(lookup, on, how)`` with the lookup broadcast only when provably small."""
-    checkpoint_root(lookup.sparkSession)
-    fixed = lookup.checkpoint(eager=True)
-    rows = fixed.limit(max_rows + 1).count()
-    if rows <= max_rows:
-        return big.join(F.broadcast(fixed), on, how)
-    return big.join(fixed.hint("merge"), on, how)
+    A condition in ``on`` must name the lookup's columns, not refer to ``lookup`` itself.
+    """
+    path = run_folder(lookup.sparkSession, "lookup")
+    lookup.write.parquet(path)
+    return big.join(lookup.sparkSession.read.schema(lookup.schema).parquet(path), on, how)

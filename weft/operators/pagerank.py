@@ -26,6 +26,7 @@ Plan:
 from __future__ import annotations
 
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -82,7 +83,7 @@ def _iterate(links, parts, reset, tol, max_iter, rounds, checkpoint_every, keep)
     ranks = targets.withColumn("rank", F.lit(float(reset))).repartition(parts, "id").checkpoint(eager=True)
 
     limit = rounds if rounds is not None else max_iter
-    for i in range(1, limit + 1):
+    for i in count(1) if limit is None else range(1, limit + 1):
         flow = iterated.join(ranks, iterated["src"] == ranks["id"]).select(
             F.col("dst").alias("id"),
             (F.col("share") * F.col("rank")).alias("_c"),
@@ -99,6 +100,8 @@ def _iterate(links, parts, reset, tol, max_iter, rounds, checkpoint_every, keep)
                 if delta is None or delta <= tol:
                     ranks = updated.select("id", "rank")
                     break
+                if i == limit:
+                    raise RuntimeError(f"ranks still change by {delta} after {limit} rounds")
         ranks = updated.select("id", "rank")
     return ranks, iterated, fixed
 
@@ -107,7 +110,7 @@ def pagerank(
     edges: DataFrame,
     reset: float = 0.15,
     tol: float | None = 1e-4,
-    max_iter: int = 200,
+    max_iter: int | None = None,
     rounds: int | None = None,
     checkpoint_every: int = 5,
     normalize: bool = False,
@@ -115,7 +118,8 @@ def pagerank(
     """``(id, rank)`` for every edge endpoint.
 
     With ``rounds`` set, exactly that many rounds run.  Otherwise rounds repeat until
-    no rank changes by more than ``tol`` in a round (or ``max_iter`` rounds).  With
+    no rank changes by more than ``tol`` in a round; reaching ``max_iter`` rounds before
+    that, if it is set, is an error.  With
     ``normalize``, ranks are rescaled to sum to the number of vertices, which restores
     the mass lost at vertices without out-edges.
     """

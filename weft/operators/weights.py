@@ -154,10 +154,10 @@ def tfidf_document_weights(
     return weighted_terms(df, idf, text_col, words_col, id_col, keep_empty=True)
 
 
-def named_feature_lines(df: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``id word:score word:score ...`` text lines of named features."""
+def named_feature_lines(df: DataFrame) -> DataFrame:
+    """``word:score word:score ...`` text lines of named features."""
     pairs = F.transform("features", lambda s: F.concat(s["name"], F.lit(":"), double_text(s["value"])))
-    return df.select(F.concat_ws(" ", F.col(id_col).cast("string"), F.array_join(pairs, " ")).alias("value"))
+    return df.select(F.array_join(pairs, " ").alias("value"))
 
 
 def vocabulary_index(names: DataFrame, name_col: str = "word") -> DataFrame:
@@ -176,7 +176,7 @@ def feature_index(named: DataFrame, vocabulary: DataFrame, id_col: str = "doc_id
     keyed = named.select(F.monotonically_increasing_id().alias("_rk"), id_col, "features")
     pairs = keyed.select("_rk", id_col, F.posexplode_outer("features").alias("_pos", "_p"))
     vocab = vocabulary.select(F.col("word").alias("_name"), F.col("index").alias("_index"))
-    joined = lookup_join(pairs, vocab, pairs["_p"]["name"] == vocab["_name"], "left")
+    joined = lookup_join(pairs, vocab, F.col("_p.name") == F.col("_name"), "left")
     keep = F.col("_index").isNotNull() & (F.col("_p")["value"] != 0)
     grouped = joined.groupBy("_rk", id_col).agg(
         F.array_sort(

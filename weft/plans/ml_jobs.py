@@ -35,7 +35,7 @@ from weft.operators import clustering as clu
 from weft.operators import evaluation as ev
 from weft.operators import recommendation as rec
 from weft.operators import regression as reg
-from weft.operators.models import LINEAR_ROWS_PER_PARTITION, ensemble_trees, fit_cached, save_model, tree_nodes
+from weft.operators.models import ensemble_trees, fit_cached, save_model, tree_nodes
 from weft.operators.table import split_lines
 from weft.session import read_table, run_folder
 from weft.sources.libsvm import (
@@ -44,7 +44,7 @@ from weft.sources.libsvm import (
     libsvm_width,
     scan_libsvm,
     to_points,
-    within_width,
+    known_features,
 )
 from weft.sources.lines import scan_dense, scan_ratings, write_line_folder
 from weft.sources.sinks import cluster_line, write_predictions
@@ -63,7 +63,7 @@ def _points(spark: SparkSession, sf_dir: str, table: str, run: str, width: int |
     if width is None:
         width = libsvm_width(rows)
     else:
-        rows = within_width(rows, width)
+        rows = known_features(rows, width)
     return to_points(rows, width), rows, width
 
 
@@ -75,12 +75,12 @@ def _save_predictions(spark: SparkSession, scored: DataFrame, cols: list[str], r
     return result
 
 
-def _train(spark, sf_dir, table, job, make_estimator, label_check=None, rows_per_partition=None):
+def _train(spark, sf_dir, table, job, make_estimator, label_check=None):
     run = run_folder(spark, job)
     points, rows, width = _points(spark, sf_dir, table, run)
     if label_check:
         label_check(rows)
-    model = fit_cached(make_estimator(width, rows), points, rows_per_partition)
+    model = fit_cached(make_estimator(width, rows), points)
     path = save_model(model, f"{run}/model")
     return run, model, path, width
 
@@ -120,8 +120,7 @@ def ratings_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- linear SVM
 def _svm(spark, sf_dir):
-    return _train(spark, sf_dir, "svm_lines", "svm", lambda w, r: clf.linear_svm(100, 0.01), _binary,
-                  LINEAR_ROWS_PER_PARTITION)
+    return _train(spark, sf_dir, "svm_lines", "svm", lambda w, r: clf.linear_svm(100, 0.01), _binary)
 
 
 def svm_train(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,7 +138,7 @@ def svm_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- logistic regression
 def _logistic(spark, sf_dir):
     return _train(spark, sf_dir, "multi_lines", "logistic", lambda w, r: clf.logistic(10),
-                  lambda rows: check_labels(rows, integral_below=10), LINEAR_ROWS_PER_PARTITION)
+                  lambda rows: check_labels(rows, integral_below=10))
 
 
 def logistic_train(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -167,8 +166,8 @@ def logistic_split_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     test_scan = scan_libsvm(spark.read.parquet(f"{run}/B"))
     _binary(train_scan.rows)
     train = to_points(train_scan.rows, width)
-    test = to_points(within_width(test_scan.rows, width), width)
-    model = fit_cached(clf.logistic(2), train, LINEAR_ROWS_PER_PARTITION)
+    test = to_points(known_features(test_scan.rows, width), width)
+    model = fit_cached(clf.logistic(2), train)
     save_model(model, f"{run}/model")
     scored = clf.positive_probability(LogisticRegressionModel.load(f"{run}/model"), test)
     scored = scored.select("line_no", "label", "prediction", "score")
@@ -287,7 +286,7 @@ def _mlp(spark, sf_dir):
         return clf.perceptron(width, int(top) + 1, (5, 4), 100, 128, 1234)
 
     return _train(spark, sf_dir, "multi_lines", "mlp", make,
-                  lambda rows: check_labels(rows, integral_below=2 ** 31 - 1), LINEAR_ROWS_PER_PARTITION)
+                  lambda rows: check_labels(rows, integral_below=2 ** 31 - 1))
 
 
 def mlp_train(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -479,10 +478,14 @@ def _ratings(spark, sf_dir, run):
     return scan.rows
 
 
+def _blocks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _als(spark, sf_dir):
     run = run_folder(spark, "als")
     ratings = _ratings(spark, sf_dir, run)
-    model = fit_cached(rec.als("user", "item", "rating", 10, 5, 0.01, SEED, "nan"), ratings)
+    model = fit_cached(rec.als("user", "item", "rating", 10, 5, 0.01, SEED, "nan", _blocks(spark)), ratings)
     path = save_model(model, f"{run}/model")
     return run, model, path, ratings
 
@@ -508,7 +511,9 @@ def als_holdout_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit on ~80% of valid ratings; RMSE on the rest that both factor sides know."""
     run = run_folder(spark, "als_holdout_rmse")
     ratings = _ratings(spark, sf_dir, run)
-    train, test = ratings.randomSplit([0.8, 0.2], seed=SEED)
-    model = fit_cached(rec.als("user", "item", "rating", 10, 5, 0.01, SEED, "drop"), train)
+    # Drawn from each rating itself, so that partitions do not matter and copies stay together.
+    draw = F.pmod(F.xxhash64(F.lit(SEED), *ratings.columns), F.lit(1_000_000))
+    train, test = ratings.where(draw < 800_000), ratings.where(draw >= 800_000)
+    model = fit_cached(rec.als("user", "item", "rating", 10, 5, 0.01, SEED, "drop", _blocks(spark)), train)
     save_model(model, f"{run}/model")
     return rec.rmse(model.transform(test))

@@ -162,9 +162,7 @@ def feature_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     words = wts.explode_words(docs.select(split_on_space("sentence").alias("_w")), "_w", [])
     vocab = _persisted(spark, wts.vocabulary_index(words), f"{run}/vocabulary")
     indexed = _persisted(spark, wts.feature_index(named, vocab), f"{run}/indexed")
-    lines = indexed.select(
-        F.concat_ws(" ", F.col("doc_id").cast("string"), wts.indexed_feature_text("features")).alias("value")
-    )
+    lines = indexed.select(wts.indexed_feature_text("features").alias("value"))
     write_line_folder(lines, f"{run}/lines")
     return indexed
 
@@ -175,11 +173,11 @@ def hashed_tfidf(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- word vectors
-def _fit_word2vec(spark: SparkSession, sf_dir: str, run: str):
+def _fit_word2vec(spark: SparkSession, sf_dir: str, run: str, partitions: int = 8):
     docs = read_table(spark, sf_dir, "docs")
     sentences = docs.where(F.col("sentence").isNotNull()).select(split_on_space("sentence").alias("words"))
     w2v = Word2Vec(vectorSize=200, windowSize=5, maxIter=100, minCount=5, maxSentenceLength=20, seed=SEED,
-                   numPartitions=spark.sparkContext.defaultParallelism, inputCol="words", outputCol="vector")
+                   numPartitions=partitions, inputCol="words", outputCol="vector")
     model = fit_cached(w2v, sentences)
     path = f"{run}/model"
     model.write().save(path)
@@ -253,7 +251,7 @@ def text_to_libsvm(spark: SparkSession, sf_dir: str) -> DataFrame:
     ).select("doc_id", "label", "features")
     rows = _persisted(spark, rows, f"{run}/features")
     lines = rows.select(
-        F.concat_ws(" ", F.col("label").cast("string"), wts.indexed_feature_text("features")).alias("value")
+        F.rtrim(F.concat_ws(" ", F.col("label").cast("string"), wts.indexed_feature_text("features"))).alias("value")
     )
     write_line_folder(lines, f"{run}/libsvm")
     return rows

@@ -69,9 +69,11 @@ def check_labels(rows: DataFrame, allowed: list[float] | None = None, integral_b
         raise ValueError(f"{n_bad} lines have labels outside the allowed classes")
 
 
-def within_width(rows: DataFrame, width: int) -> DataFrame:
-    """Rows whose indices all fit a model of ``width`` features."""
-    return rows.where(F.coalesce(F.try_element_at("indices", F.lit(-1)), F.lit(-1)) < width)
+def known_features(rows: DataFrame, width: int) -> DataFrame:
+    """All rows, without the features that a model of ``width`` features does not know."""
+    return rows.withColumn(
+        "values", F.filter("values", lambda _, i: F.get("indices", i) < width)
+    ).withColumn("indices", F.filter("indices", lambda i: i < width))
 
 
 def to_points(rows: DataFrame, width: int, features_col: str = "features") -> DataFrame:
@@ -89,4 +91,4 @@ def libsvm_text(label, indices, values) -> F.Column:
     pairs = F.zip_with(
         indices, values, lambda i, v: F.concat((i + 1).cast("string"), F.lit(":"), v.cast("string"))
     )
-    return F.concat_ws(" ", label.cast("string"), F.array_join(pairs, " "))
+    return F.array_join(F.concat(F.array(label.cast("string")), pairs), " ")

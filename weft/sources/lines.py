@@ -18,8 +18,13 @@ def read_line_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_line_folder(lines: DataFrame, path: str, value_col: str = "value") -> str:
-    """Write one text line per row; refuses to overwrite an existing folder."""
-    lines.select(F.col(value_col).alias("value")).write.mode("errorifexists").text(path)
+    """Write one text line per row; refuses to overwrite an existing folder.
+
+    Line breaks inside a value are written as ``\\n`` and ``\\r``, so that every row stays
+    one line.
+    """
+    value = F.replace(F.replace(F.col(value_col), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    lines.select(value.alias("value")).write.mode("errorifexists").text(path)
     return path
 
 
