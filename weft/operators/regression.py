@@ -58,12 +58,12 @@ def isotonic(increasing: bool = True, feature_index: int = 0) -> IsotonicRegress
 
 
 def isotonic_points(model, points: DataFrame, feature_index: int = 0) -> DataFrame:
-    """``(x, fitted)`` at every distinct feature value of ``points``."""
-    xs = points.select(vector_to_array("features")[feature_index].alias("x")).distinct()
+    """``(x, n, fitted)`` at every distinct feature value of ``points``, which ``n`` have."""
+    xs = points.groupBy(vector_to_array("features")[feature_index].alias("x")).agg(F.count(F.lit(1)).alias("n"))
     probe = xs.withColumn("features", sparse_vector(1, F.array(F.lit(0)), F.array("x")))
     model_1d = model.copy()
     model_1d.setFeatureIndex(0)
-    return model_1d.transform(probe).select("x", F.col("prediction").alias("fitted"))
+    return model_1d.transform(probe).select("x", "n", F.col("prediction").alias("fitted"))
 
 
 # ---------------------------------------------------------------- survival

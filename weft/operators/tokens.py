@@ -36,10 +36,7 @@ def remove_stop_words(
     (an entry with spaces never matches a token; the empty entry drops empty tokens)."""
     stops = _stop_list(stop_words, word_col)
     if stops is not None:
-        stop_arr = F.array(*[F.lit(s) for s in stops]) if stops else F.array().cast("array<string>")
-        return df.withColumn(
-            output_col, F.filter(F.col(tokens_col), lambda t: ~F.array_contains(stop_arr, F.lower(t)))
-        )
+        return df.withColumn(output_col, F.filter(F.col(tokens_col), lambda t: ~F.lower(t).isin(stops)))
     keyed = df.withColumn("_rk", F.monotonically_increasing_id())
     toks = keyed.select("_rk", F.posexplode(tokens_col).alias("_pos", "_tok"))
     stop_tbl = stop_words.select(F.lower(F.col(word_col)).alias("_lw")).distinct()

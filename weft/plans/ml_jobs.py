@@ -2,12 +2,14 @@
 
 Train jobs parse LIBSVM lines (quarantining malformed ones), fit on all valid lines,
 save the model folder and return the fitted parameters as a table.  Predict jobs run
-the matching train job, load the saved model, score every valid line read at the
+the matching train job, load the saved model, score every line it parsed at the
 model's width and write the predictions in the predictor's text layout.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     GBTClassificationModel,
@@ -35,16 +37,17 @@ from weft.operators import clustering as clu
 from weft.operators import evaluation as ev
 from weft.operators import recommendation as rec
 from weft.operators import regression as reg
-from weft.operators.models import ensemble_trees, fit_cached, save_model, tree_nodes
+from weft.operators.models import ensemble_trees, fit_cached, save_model, tree_nodes, vector_max
 from weft.operators.table import split_lines
 from weft.session import read_table, run_folder
 from weft.sources.libsvm import (
     check_labels,
     libsvm_table,
+    known_features,
     libsvm_width,
+    present_features,
     scan_libsvm,
     to_points,
-    known_features,
 )
 from weft.sources.lines import scan_dense, scan_ratings, write_line_folder
 from weft.sources.sinks import cluster_line, write_predictions
@@ -53,18 +56,13 @@ SEED = 42
 
 
 # ---------------------------------------------------------------- shared steps
-def _points(spark: SparkSession, sf_dir: str, table: str, run: str, width: int | None = None):
-    """Valid LIBSVM lines of ``table`` as (line_no, label, features); the quarantine
-    is written to ``run``.  ``width`` fixes the vector width (a model's); otherwise it
-    is the largest index over valid lines."""
+def _parsed(spark: SparkSession, sf_dir: str, table: str, run: str) -> DataFrame:
+    """Valid LIBSVM lines of ``table``, written to ``run`` beside the quarantine, so that
+    the width, the label checks, the fit and the scoring don't parse the text again."""
     scan = scan_libsvm(read_table(spark, sf_dir, table))
     scan.write_rejects(f"{run}/rejected")
-    rows = scan.rows
-    if width is None:
-        width = libsvm_width(rows)
-    else:
-        rows = known_features(rows, width)
-    return to_points(rows, width), rows, width
+    scan.rows.write.parquet(f"{run}/parsed")
+    return spark.read.parquet(f"{run}/parsed")
 
 
 def _save_predictions(spark: SparkSession, scored: DataFrame, cols: list[str], run: str, layout: str) -> DataFrame:
@@ -77,18 +75,23 @@ def _save_predictions(spark: SparkSession, scored: DataFrame, cols: list[str], r
 
 def _train(spark, sf_dir, table, job, make_estimator, label_check=None):
     run = run_folder(spark, job)
-    points, rows, width = _points(spark, sf_dir, table, run)
+    rows = _parsed(spark, sf_dir, table, run)
+    width = libsvm_width(rows)
     if label_check:
         label_check(rows)
-    model = fit_cached(make_estimator(width, rows), points)
+    model = fit_cached(make_estimator(width, rows), to_points(rows, width))
     path = save_model(model, f"{run}/model")
     return run, model, path, width
 
 
-def _scored_lines(spark, sf_dir, table, run, model_cls, path):
+def _parsed_points(spark, run, width):
+    """The lines that a run has parsed, at the width of its model."""
+    return to_points(spark.read.parquet(f"{run}/parsed"), width)
+
+
+def _scored_lines(spark, run, model_cls, path):
     model = model_cls.load(path)
-    points, _, _ = _points(spark, sf_dir, table, f"{run}/predict", width=model.numFeatures)
-    return model, points
+    return model, _parsed_points(spark, run, model.numFeatures)
 
 
 def _binary(rows):
@@ -130,7 +133,7 @@ def svm_train(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def svm_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     run, _, path, _ = _svm(spark, sf_dir)
-    model, points = _scored_lines(spark, sf_dir, "svm_lines", run, LinearSVCModel, path)
+    model, points = _scored_lines(spark, run, LinearSVCModel, path)
     scored = clf.svm_scores(model, points)
     return _save_predictions(spark, scored, ["line_no", "label", "prediction", "margin"], run, "B")
 
@@ -148,7 +151,7 @@ def logistic_train(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def logistic_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     run, _, path, _ = _logistic(spark, sf_dir)
-    model, points = _scored_lines(spark, sf_dir, "multi_lines", run, LogisticRegressionModel, path)
+    model, points = _scored_lines(spark, run, LogisticRegressionModel, path)
     scored = clf.logistic_scores(model, points)
     return _save_predictions(spark, scored, ["line_no", "label", "prediction", "probability"], run, "A")
 
@@ -183,9 +186,10 @@ def logistic_split_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- naive Bayes
 def _naive_bayes(spark, sf_dir, job="naive_bayes"):
     run = run_folder(spark, job)
-    points, rows, width = _points(spark, sf_dir, "multi_lines", run)
+    rows = _parsed(spark, sf_dir, "multi_lines", run)
+    width = libsvm_width(rows)
     labels = clf.class_labels(rows)
-    model = fit_cached(clf.naive_bayes(1.0, "multinomial"), points)
+    model = fit_cached(clf.naive_bayes(1.0, "multinomial"), to_points(rows, width))
     path = clf.save_naive_bayes(spark, model, labels, f"{run}/model")
     return run, model, labels, path, width
 
@@ -198,11 +202,23 @@ def naive_bayes_train(spark: SparkSession, sf_dir: str) -> DataFrame:
 def naive_bayes_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     run, _, _, path, width = _naive_bayes(spark, sf_dir)
     model, labels = clf.load_naive_bayes(spark, path)
-    points, _, _ = _points(spark, sf_dir, "multi_lines", f"{run}/predict", width=model.numFeatures)
+    points = _parsed_points(spark, run, model.numFeatures)
     scored = clf.naive_bayes_scores(model, labels, points)
     return _save_predictions(spark, scored, ["line_no", "label", "prediction"], run, "B")
 
 
+def naive_bayes_bernoulli(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Classify lines by which features are present, whatever their counts."""
+    run = run_folder(spark, "naive_bayes_bernoulli")
+    rows = _parsed(spark, sf_dir, "multi_lines", run)
+    points = to_points(present_features(rows), libsvm_width(rows))
+    fitted = fit_cached(clf.naive_bayes(1.0, "bernoulli"), points)
+    path = clf.save_naive_bayes(spark, fitted, clf.class_labels(rows), f"{run}/model")
+    model, labels = clf.load_naive_bayes(spark, path)
+    scored = clf.naive_bayes_scores(model, labels, points).withColumn("probability", vector_max("probability"))
+    return _save_predictions(spark, scored, ["line_no", "label", "prediction", "probability"], run, "B")
+
+
 def prediction_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Render naive Bayes predictions as ``(prediction,label)`` lines and write them."""
     from weft.sources.sinks import prediction_line
@@ -216,7 +232,7 @@ def prediction_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit naive Bayes, save it, reload it in a new session and score both ways."""
     run, model, labels, path, width = _naive_bayes(spark, sf_dir, "model_roundtrip")
-    points, _, _ = _points(spark, sf_dir, "multi_lines", f"{run}/score", width=width)
+    points = _parsed_points(spark, run, width)
     before = clf.naive_bayes_scores(model, labels, points).select("line_no", F.col("prediction").alias("before"))
     other = spark.newSession()
     reloaded, labels2 = clf.load_naive_bayes(other, path)
@@ -243,7 +259,7 @@ def tree_classifier_train(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tree_classifier_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     run, _, path, _ = _tree_clf(spark, sf_dir)
-    model, points = _scored_lines(spark, sf_dir, "svm_lines", run, DecisionTreeClassificationModel, path)
+    model, points = _scored_lines(spark, run, DecisionTreeClassificationModel, path)
     return _save_predictions(spark, model.transform(points), ["line_no", "label", "prediction"], run, "C")
 
 
@@ -259,7 +275,7 @@ def forest_classifier_train(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forest_classifier_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     run, _, path, _ = _forest_clf(spark, sf_dir)
-    model, points = _scored_lines(spark, sf_dir, "svm_lines", run, RandomForestClassificationModel, path)
+    model, points = _scored_lines(spark, run, RandomForestClassificationModel, path)
     return _save_predictions(spark, model.transform(points), ["line_no", "label", "prediction"], run, "C")
 
 
@@ -274,7 +290,7 @@ def gbt_classifier_train(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def gbt_classifier_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     run, _, path, _ = _gbt_clf(spark, sf_dir)
-    model, points = _scored_lines(spark, sf_dir, "svm_lines", run, GBTClassificationModel, path)
+    model, points = _scored_lines(spark, run, GBTClassificationModel, path)
     scored = clf.boosted_scores(model, points)
     return _save_predictions(spark, scored, ["line_no", "label", "prediction", "margin"], run, "C")
 
@@ -296,7 +312,7 @@ def mlp_train(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mlp_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     run, _, path, _ = _mlp(spark, sf_dir)
-    model, points = _scored_lines(spark, sf_dir, "multi_lines", run, MultilayerPerceptronClassificationModel, path)
+    model, points = _scored_lines(spark, run, MultilayerPerceptronClassificationModel, path)
     return _save_predictions(spark, model.transform(points), ["line_no", "label", "prediction"], run, "D")
 
 
@@ -312,10 +328,27 @@ def glm_train(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def glm_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     run, _, path, _ = _glm(spark, sf_dir)
-    model, points = _scored_lines(spark, sf_dir, "reg_lines", run, GeneralizedLinearRegressionModel, path)
+    model, points = _scored_lines(spark, run, GeneralizedLinearRegressionModel, path)
     return _save_predictions(spark, model.transform(points), ["line_no", "label", "prediction"], run, "D")
 
 
+def glm_families(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Generalized linear models of yes/no labels, counts and positive amounts."""
+    label, fitted = F.col("label"), []
+    for family, link, table, suitable in (
+        ("binomial", "logit", "svm_lines", label.isin(0.0, 1.0)),
+        ("poisson", "log", "count_lines", label >= 0),
+        ("gamma", "log", "reg_lines", label > 0),
+    ):
+        run = run_folder(spark, f"glm_{family}")
+        rows = _parsed(spark, sf_dir, table, run)
+        rows.where(~suitable).write.parquet(f"{run}/unsuitable")
+        model = fit_cached(reg.glm(family, link, 10, 0.3), to_points(rows.where(suitable), libsvm_width(rows)))
+        save_model(model, f"{run}/model")
+        fitted.append(reg.glm_coefficients(spark, model).select(F.lit(family).alias("family"), "feature", "coefficient"))
+    return reduce(DataFrame.unionByName, fitted)
+
+
 def _tree_reg(spark, sf_dir):
     return _train(spark, sf_dir, "reg_lines", "tree_regressor", lambda w, r: reg.regression_tree(5, 32))
 
@@ -327,7 +360,7 @@ def tree_regressor_train(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tree_regressor_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     run, _, path, _ = _tree_reg(spark, sf_dir)
-    model, points = _scored_lines(spark, sf_dir, "reg_lines", run, DecisionTreeRegressionModel, path)
+    model, points = _scored_lines(spark, run, DecisionTreeRegressionModel, path)
     return _save_predictions(spark, model.transform(points), ["line_no", "label", "prediction"], run, "C")
 
 
@@ -342,7 +375,7 @@ def forest_regressor_train(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forest_regressor_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     run, _, path, _ = _forest_reg(spark, sf_dir)
-    model, points = _scored_lines(spark, sf_dir, "reg_lines", run, RandomForestRegressionModel, path)
+    model, points = _scored_lines(spark, run, RandomForestRegressionModel, path)
     return _save_predictions(spark, model.transform(points), ["line_no", "label", "prediction"], run, "C")
 
 
@@ -357,7 +390,7 @@ def gbt_regressor_train(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def gbt_regressor_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     run, _, path, _ = _gbt_reg(spark, sf_dir)
-    model, points = _scored_lines(spark, sf_dir, "reg_lines", run, GBTRegressionModel, path)
+    model, points = _scored_lines(spark, run, GBTRegressionModel, path)
     return _save_predictions(spark, model.transform(points), ["line_no", "label", "prediction"], run, "C")
 
 
@@ -367,15 +400,20 @@ def _isotonic(spark, sf_dir):
 
 
 def isotonic_train(spark: SparkSession, sf_dir: str) -> DataFrame:
-    run, model, _, _ = _isotonic(spark, sf_dir)
-    points, _, _ = _points(spark, sf_dir, "reg_lines", f"{run}/fit_points")
-    return reg.isotonic_points(model, points, 0)
+    run, model, _, width = _isotonic(spark, sf_dir)
+    return reg.isotonic_points(model, _parsed_points(spark, run, width), 0).select("x", "fitted")
+
+
+def isotonic_decreasing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Demand curve: units sold by price, as a least-squares fit that never rises."""
+    run, model, _, width = _train(spark, sf_dir, "count_lines", "isotonic_decreasing", lambda w, r: reg.isotonic(False, 0))
+    return reg.isotonic_points(model, _parsed_points(spark, run, width), 0)
 
 
 def isotonic_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     run, _, path, width = _isotonic(spark, sf_dir)
     model = IsotonicRegressionModel.load(path)
-    points, _, _ = _points(spark, sf_dir, "reg_lines", f"{run}/predict", width=width)
+    points = _parsed_points(spark, run, width)
     return _save_predictions(spark, model.transform(points), ["line_no", "label", "prediction"], run, "B")
 
 

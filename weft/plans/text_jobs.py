@@ -8,7 +8,7 @@ checkpoint location) and returns the job's result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.ml.feature import Word2Vec
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.functions.joins import lookup_join
@@ -226,6 +226,26 @@ def segment_docs_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _persisted(spark, out.select("doc_id", "words"), f"{run_folder(spark, 'segment_docs_index')}/words")
 
 
+def doc_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten most telling words of each document: frequent in it and rare elsewhere.
+
+    Rows with one id are one document, so a repeated delivery changes nothing.
+    """
+    run = run_folder(spark, "doc_keywords")
+    docs = read_table(spark, sf_dir, "docs").groupBy("doc_id").agg(F.min("sentence").alias("sentence"))
+    words = seg.segment(docs, read_table(spark, sf_dir, "lexicon"), "sentence", "words")
+    words = words.select("doc_id", F.transform("words", F.lower).alias("words"))
+    words = tok.remove_stop_words(words, "words", read_table(spark, sf_dir, "stop_words"), "words")
+    words = wts.explode_words(_persisted(spark, words, f"{run}/words"), "words", ["doc_id"])
+    counts = words.where(F.col("word").rlike(r"[\p{L}\p{Nd}]")).groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    counts = _persisted(spark, counts, f"{run}/counts")
+    n_docs = spark.read.parquet(f"{run}/words").count()
+    rarity = counts.groupBy("word").agg(F.log(F.lit(n_docs) / F.count(F.lit(1))).alias("idf"))
+    scored = lookup_join(counts, rarity, "word").select("doc_id", "word", F.round(F.col("n") * F.col("idf"), 6).alias("score"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("score"), "word"))
+    return scored.select("doc_id", rank.alias("rank"), "word", "score").where("rank <= 10")
+
+
 def text_to_libsvm(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Segment labelled documents, weight words by ``df x ln(floor(N/df))`` over all
     rows, number the vocabulary in code-point order and emit LIBSVM lines."""

@@ -76,6 +76,12 @@ def known_features(rows: DataFrame, width: int) -> DataFrame:
     ).withColumn("indices", F.filter("indices", lambda i: i < width))
 
 
+def present_features(rows: DataFrame) -> DataFrame:
+    """All rows with value 1 for every feature above 0, and without the others."""
+    above = F.filter("indices", lambda _, i: F.get("values", i) > 0)
+    return rows.withColumn("indices", above).withColumn("values", F.transform("indices", lambda _: F.lit(1.0)))
+
+
 def to_points(rows: DataFrame, width: int, features_col: str = "features") -> DataFrame:
     """Replace indices/values by a sparse ``VectorUDT`` of the given width."""
     return rows.withColumn(features_col, sparse_vector(width, "indices", "values")).drop("indices", "values")
