@@ -166,18 +166,20 @@ def test_repeated_lines_equal_brute_force(spark):
                 line[rng.randrange(len(line))] = f"new{rng.randrange(9)}"
             lines.append(rng.choice([" ", "  ", "\t"]).join(line))
         docs.append((i, "\n".join(lines)))
-    docs += [(60, None), (61, ""), (None, docs[0][1])]
+    docs += [(60, "Read more\n\n日本語の段落です。\n a"), (61, "a\n\nRead  more\nread more\n \n日本語の段落です。\nmore Read")]
+    docs += [(62, None), (63, ""), (None, docs[0][1])]
     seen, want = [], {}
-    for i, text in docs[:60]:
+    for i, text in docs[:62]:
         kept = []
         for line in text.split("\n"):
             w = line.split()
-            s = {tuple(w[k : k + 5]) for k in range(len(w) - 4)}
+            s = {tuple(w[k : k + 5]) for k in range(max(len(w) - 4, 1))} if w else set()
             if not s or not any(len(s & t) >= 0.8 * len(s | t) for t in seen):
                 kept.append(line)
             seen += [s] if s else []
         want[i] = "\n".join(kept)
-    want |= {60: None, 61: "", None: docs[0][1]}
+    assert want[61] == "\nread more\n \nmore Read"
+    want |= {62: None, 63: "", None: docs[0][1]}
     found = line_dedup.drop_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()
     assert {r["doc_id"]: r["text"] for r in found} == want and len(found) == len(docs)
 

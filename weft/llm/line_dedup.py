@@ -1,6 +1,7 @@
 """Removing repeated and nearly repeated lines by an exact set-similarity join.
 
-A line is the set of its five-word shingles.  Two lines match if their sets' Jaccard
+A line is the set of its five-word shingles; one of fewer words is a single shingle made
+of all of them, so only an equal line matches it.  Two lines match if their sets' Jaccard
 similarity reaches the threshold.  Each line's shingles are put in one order for the whole
 corpus, rare ones first.  Two matching lines must then share a shingle among the first
 few of each (prefix filter), have similar sizes (length filter), and have enough left
@@ -30,8 +31,8 @@ BLANKS = " \t\n\x0b\f\r"
 
 
 def line_sets(docs: DataFrame) -> DataFrame:
-    """Every line of ``docs(doc_id, text)``: its place ``at``, a hash of its words and its
-    set of shingle hashes, which is null below five words."""
+    """Every line of ``docs(doc_id, text)``: its place ``at``, a hash of its words, null if
+    there are none, and its set of shingle hashes, null below five words."""
     # Outer explodes and nulls for short lines: filters here would make Spark split twice.
     lines = docs.where("doc_id is not null").select(
         "doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
@@ -44,7 +45,9 @@ def line_sets(docs: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.size("w") - SHINGLE_WORDS), lambda i: F.hash(*[F.get("w", i + k) for k in range(SHINGLE_WORDS)])
     )
     tokens = F.when(F.size("w") >= SHINGLE_WORDS, F.array_distinct(shingles))
-    return lines.select("at", F.xxhash64("w").alias("line"), tokens.alias("tokens"))
+    # Only a line without words has an empty one.
+    line = F.when(F.get("w", F.lit(0)) != "", F.xxhash64("w"))
+    return lines.select("at", line.alias("line"), tokens.alias("tokens"))
 
 
 def _least_overlap(a: Column, b: Column, similarity: float) -> Column:
@@ -93,8 +96,10 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id, line_no`` (from 0) of every line that an earlier one matches."""
-    lines = stored(line_sets(docs), "line-sets").where("tokens is not null")
-    firsts = lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    every = stored(line_sets(docs), "line-sets").where("line is not null")
+    firsts = every.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    # Shorter lines match equal ones only, which their first places settle.
+    lines = every.where("tokens is not null")
     postings = _postings(lines, similarity)
 
     earliest = Window.partitionBy("token").orderBy("at")
@@ -109,7 +114,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     matched = settled.unionByName(_verified(stored(near, "line-pairs"), lines, similarity)).withColumnRenamed("later", "line")
 
     gone = firsts.join(matched.withColumn("near", F.lit(True)), "line", "left").where("n > 1 or near")
-    gone = lines.select("line", "at").join(gone, "line").where("near or at > first")
+    gone = every.select("line", "at").join(gone, "line").where("near or at > first")
     return gone.select("at.doc_id", "at.line_no")
 
 
@@ -118,8 +123,9 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``docs`` without the lines that match an earlier one, and how many each row lost.
 
-    Earlier means a smaller id, or further up in the same text.  Lines of fewer than five
-    words hold no shingle and always stay, as do null texts and rows with a null id.  Rows
+    Earlier means a smaller id, or further up in the same text.  Lines of one to four
+    words go if an earlier line has the same words.  Lines without words, null texts and rows
+    with a null id always stay.  Rows
     that share an id cannot be told apart, so a line in the same place of both counts once.
     A column of ``docs`` named ``count_name`` is refused.
     """
