@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weft.llm import line_dedup, mixing, packing, simhash, toxicity
 from weft.llm.encoding import read_definition
-from weft.llm.stored import stored
+from weft.llm.stored import numbered, stored
 from weft.session import table_path
 
 
@@ -30,9 +30,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    copies = simhash.near_duplicates(docs, shingle_words=3, radius=3).where("doc_id != component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every group of near copies: the first of those with the smallest id.
+
+    Rows are told apart by number, as ids may repeat.  Null ids come last.
+    """
+    rows, row = numbered(docs, "near-copy-documents")
+    groups = stored(simhash.near_duplicates(rows, shingle_words=3, radius=3, id_col=row), "near-copy-groups")
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.col(row).alias("row"))
+    firsts = groups.join(rows.select(F.col(row).alias("row"), order.alias("at")), "row").groupBy("component_id").agg(F.min("at").alias("at"))
+    copies = groups.join(firsts.select("at.row"), "row", "left_anti").select(F.col("row").alias(row))
+    return rows.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from weft.llm import (
     components, encoding, licenses, line_dedup, mixing, neighbours, packing, quality, sharding, simhash, token_files, toxicity,
 )
@@ -184,6 +185,16 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {r["doc_id"]: r["text"] for r in found} == want and len(found) == len(docs)
 
 
+def test_rows_with_equal_ids_are_told_apart(spark):
+    a, b, c = (" ".join(words(i, 40)) for i in range(3))
+    docs = spark.createDataFrame([(1, a), (1, a), (2, b), (2, a), (3, c), (None, c)], DOCS).coalesce(1)
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, left)) == [(1, a), (2, b), (3, c)]
+    docs = spark.createDataFrame([(1, a), (1, a), (2, f"{b}\n{a}"), (2, f"{a}\n{c}")], DOCS).coalesce(1)
+    left = line_dedup.drop_repeated_lines(docs).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in left) == sorted([(1, ""), (1, a), (2, b), (2, c)])
+
+
 def test_toxicity_on_held_out_rows(spark):
     rows = []
     for i in range(900):

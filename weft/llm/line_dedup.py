@@ -23,7 +23,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weft.llm.stored import stored
+from weft.llm.stored import numbered, stored
 
 SHINGLE_WORDS = 5
 BUCKETS = 1 << 16
@@ -31,16 +31,16 @@ BLANKS = " \t\n\x0b\f\r"
 
 
 def line_sets(docs: DataFrame) -> DataFrame:
-    """Every line of ``docs(doc_id, text)``: its place ``at``, a hash of its words, null if
+    """Every line of ``docs(doc_id, row, text)``: its place ``at``, a hash of its words, null if
     there are none, and its set of shingle hashes, null below five words."""
     # Outer explodes and nulls for short lines: filters here would make Spark split twice.
     lines = docs.where("doc_id is not null").select(
-        "doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
+        "doc_id", "row", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
     )
     # Splitting at single spaces is much faster, and most lines have no other blanks.
     plain = ~F.col("line").rlike(r"[\t-\r]|  |^ | $")
     words = F.when(plain, F.split("line", " ")).otherwise(F.split(F.btrim("line", F.lit(BLANKS)), r"[ \t-\r]+"))
-    lines = lines.select(F.struct("doc_id", "line_no").alias("at"), words.alias("w"))
+    lines = lines.select(F.struct("doc_id", "row", "line_no").alias("at"), words.alias("w"))
     shingles = F.transform(
         F.sequence(F.lit(0), F.size("w") - SHINGLE_WORDS), lambda i: F.hash(*[F.get("w", i + k) for k in range(SHINGLE_WORDS)])
     )
@@ -95,7 +95,8 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``doc_id, line_no`` (from 0) of every line that an earlier one matches."""
+    """``row, line_no`` (from 0) of every line of ``docs(doc_id, row, text)`` that an earlier one
+    matches.  ``row`` tells rows with the same id apart."""
     every = stored(line_sets(docs), "line-sets").where("line is not null")
     firsts = every.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     # Shorter lines match equal ones only, which their first places settle.
@@ -115,7 +116,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     gone = firsts.join(matched.withColumn("near", F.lit(True)), "line", "left").where("n > 1 or near")
     gone = every.select("line", "at").join(gone, "line").where("near or at > first")
-    return gone.select("at.doc_id", "at.line_no")
+    return gone.select("at.row", "at.line_no")
 
 
 def drop_repeated_lines(
@@ -126,14 +127,15 @@ def drop_repeated_lines(
     Earlier means a smaller id, or further up in the same text.  Lines of one to four
     words go if an earlier line has the same words.  Lines without words, null texts and rows
     with a null id always stay.  Rows
-    that share an id cannot be told apart, so a line in the same place of both counts once.
+    that share an id are compared like others, so a row that comes twice keeps its lines once.
     A column of ``docs`` named ``count_name`` is refused.
     """
     if count_name.lower() in {c.lower() for c in docs.columns}:
         raise ValueError(f"column {count_name} exists already")
-    gone = repeated_lines(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), similarity)
-    gone = gone.groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone")).withColumnRenamed("doc_id", "_gone_from")
-    joined = docs.join(stored(gone, "repeated-lines"), F.col(id_col) == F.col("_gone_from"), "left")
+    rows, row = numbered(docs, "line-documents")
+    gone = repeated_lines(rows.select(F.col(id_col).alias("doc_id"), F.col(row).alias("row"), F.col(text_col).alias("text")), similarity)
+    gone = gone.groupBy(F.col("row").alias(row)).agg(F.collect_set("line_no").alias("_gone"))
+    joined = rows.join(stored(gone, "repeated-lines"), row, "left")
     left = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
     columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]

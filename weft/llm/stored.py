@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weft.session import run_folder
 
@@ -16,3 +17,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or if ``df`` has such a column, the first free one of ``name_2``, ``name_3``..."""
+    taken, free, n = {c.lower() for c in df.columns}, name, 1
+    while free.lower() in taken:
+        n += 1
+        free = f"{name}_{n}"
+    return free
+
+
+def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` stored with a number for every row, and that column's name.
+
+    The numbers are written with the rows, so they stay the same however often they are read.
+    """
+    row = free_name(df, "row_number")
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), name), row
