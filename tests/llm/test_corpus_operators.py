@@ -227,7 +227,7 @@ def test_licenses_at_any_place(spark):
 def test_mixture_meets_its_weights(spark):
     rows = [(i, " ".join(words(i, 20)), "big" if i % 10 < 7 else None if i % 10 == 9 else "small", i) for i in range(3000)]
     docs = spark.createDataFrame(rows, DOCS + ", source string, tokens long")
-    mixed, mixture = mixing.mix_sources(docs, max_passes=2.5)
+    mixed, mixture = mixing.mix_sources(docs, evenness=1.0, max_passes=2.5)
     counts = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
     total = sum(counts.values())
     assert max(mixture.passes.values()) == pytest.approx(2.5) and mixed.where("mix_pass = 0").count() == 3000
@@ -235,6 +235,13 @@ def test_mixture_meets_its_weights(spark):
     assert mixing.mix_sources(docs.limit(0))[0].count() == 0
 
 
+def test_default_mixture_reaches_its_evenness():
+    tokens = {"large": 1000, **{f"s{i}": 100 for i in range(19)}}
+    mixture = mixing.choose_mixture(tokens)
+    entropy = -sum(w * np.log(w) for w in mixture.weights.values())
+    assert entropy == pytest.approx(0.95 * np.log(20)) and 1.5 < max(mixture.passes.values()) < 4
+
+
 def test_shards_are_even_and_stable(spark, mixed):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.fill_table(names, 10_007), sharding.fill_table(names[:-1], 10_007)

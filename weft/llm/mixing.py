@@ -46,7 +46,7 @@ def _passes(shares: dict, weights: dict) -> dict:
     return {source: r / min(ratio.values()) for source, r in ratio.items()}
 
 
-def choose_mixture(tokens: dict[str | None, int], evenness: float = 1.0, max_passes: float = 1.5) -> Mixture:
+def choose_mixture(tokens: dict[str | None, int], evenness: float = 0.95, max_passes: float = 4.0) -> Mixture:
     """Bisect the exponent of the shares to a target entropy or the repetition limit.
 
     ``evenness`` is the wanted entropy of the weights as a share of the largest possible
@@ -78,8 +78,8 @@ def word_count(text_col: str = "text") -> Column:
 
 def mix_sources(
     docs: DataFrame,
-    evenness: float = 1.0,
-    max_passes: float = 1.5,
+    evenness: float = 0.95,
+    max_passes: float = 4.0,
     tokens: Column | None = None,
     id_col: str = "doc_id",
     source_col: str = "source",
