@@ -224,6 +224,15 @@ def test_licenses_at_any_place(spark):
     assert {r["at_word"] for r in found if r["doc_id"] == 7} == {38}
 
 
+def test_similar_licenses_are_told_apart(spark):
+    known = list(licenses.TEMPLATES.items())
+    docs = spark.createDataFrame([(i, f"a b {t} c") for i, (_, t) in enumerate(known)], DOCS)
+    found = [(r["doc_id"], r["at_word"], r["license"]) for r in licenses.scan_licenses(docs).collect()]
+    assert sorted(found) == [(i, 2, name) for i, (name, _) in enumerate(known)]
+    wanted = {"Licensed under CC BY 4.0.", "Licensed under CC BY-NC-ND 4.0."}
+    assert wanted <= set(licenses.TEMPLATES.values()) and {"MPL-2.0", "ISC", "Unlicense"} <= set(licenses.TEMPLATES)
+
+
 def test_mixture_meets_its_weights(spark):
     rows = [(i, " ".join(words(i, 20)), "big" if i % 10 < 7 else None if i % 10 == 9 else "small", i) for i in range(3000)]
     docs = spark.createDataFrame(rows, DOCS + ", source string, tokens long")

@@ -50,7 +50,66 @@ TEMPLATES = {
         "that the following conditions are met: Redistributions of source code must retain the above copyright "
         "notice, this list of conditions and the following disclaimer."
     ),
+    "GPL-2.0-header": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version."
+    ),
+    "LGPL-2.1-header": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+        "(at your option) any later version."
+    ),
+    "LGPL-3.0-header": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version."
+    ),
+    "AGPL-3.0-header": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+        "(at your option) any later version."
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at"
+    ),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "Zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software."
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose, commercial or non-commercial, and by any means."
+    ),
+    "CC0-1.0": "has waived all copyright and related or neighboring rights to",
+    "CC0-1.0-short": "Licensed under CC0 1.0.",
+}
+
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+for _code, _name in CREATIVE_COMMONS.items():
+    for _version, _scope in (("4.0", "International"), ("3.0", "Unported")):
+        _forms = {
+            "short": f"Licensed under CC {_code} {_version}.",
+            "long": f"This work is licensed under a Creative Commons {_name} {_version} {_scope} License.",
+        }
+        TEMPLATES |= {f"CC-{_code}-{_version}-{k}": v for k, v in _forms.items() if v not in TEMPLATES.values()}
 
 
 def bands_for(similarity: float, chance: float) -> int:
@@ -102,7 +161,8 @@ def scan_licenses(
 
     ``at_word`` is the notice's first word (from 0) and ``n_words`` the template's length.
     Templates of fewer than five words are refused, as they have no shingle.  Null and short
-    texts hold no notice; a notice that occurs twice is two rows; a null id is kept.
+    texts hold no notice; a notice that occurs twice is two rows; a null id is kept.  Of
+    several licences that begin at one word, those with the largest share are reported.
     """
     spark: SparkSession = docs.sparkSession
     known = spark.createDataFrame(list((templates or TEMPLATES).items()), "license string, text string")
@@ -154,4 +214,6 @@ def scan_licenses(
     # Places of one notice that differ by words put in or left out are one.
     before = F.lag("at_word").over(Window.partitionBy("row", "license").orderBy("at_word", "containment"))
     places = places.withColumn("before", before).where("before is null or at_word - before >= n")
+    best = F.max("containment").over(Window.partitionBy("row", "at_word"))
+    places = places.withColumn("best", best).where("containment = best")
     return places.select("doc_id", "license", "at_word", (F.col("n") + SHINGLE_WORDS - 1).alias("n_words"), "containment")
