@@ -233,6 +233,12 @@ def test_similar_licenses_are_told_apart(spark):
     assert wanted <= set(licenses.TEMPLATES.values()) and {"MPL-2.0", "ISC", "Unlicense"} <= set(licenses.TEMPLATES)
 
 
+def test_notices_in_a_row_are_separate(spark):
+    mit = licenses.TEMPLATES["MIT"]
+    found = licenses.scan_licenses(spark.createDataFrame([(1, f"{mit} {mit} {mit}")], DOCS)).collect()
+    assert sorted(r["at_word"] for r in found) == [i * len(re.findall(r"\w+", mit)) for i in range(3)]
+
+
 def test_mixture_meets_its_weights(spark):
     rows = [(i, " ".join(words(i, 20)), "big" if i % 10 < 7 else None if i % 10 == 9 else "small", i) for i in range(3000)]
     docs = spark.createDataFrame(rows, DOCS + ", source string, tokens long")

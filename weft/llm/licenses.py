@@ -204,10 +204,12 @@ def scan_licenses(
     first = F.greatest(F.col("start") - slack, F.lit(0))
     region = F.slice("hashes", first + 1, n + 2 * slack)
     common = F.array_intersect(region, "template")
-    places = pairs.select("doc_id", "row", "license", "template", n.alias("n"), first.alias("first"), region.alias("r"), common.alias("c"))
+    places = pairs.select("doc_id", "row", "license", "template", "start", n.alias("n"), first.alias("first"), region.alias("r"), common.alias("c"))
     places = places.where(F.size("c") >= containment * F.size(F.array_distinct("template")))
-    # The first shared shingle tells where the template begins.
-    begin = F.col("first") + F.array_position("r", F.col("c")[0]) - F.array_position("template", F.col("c")[0])
+    # The first shared shingle tells where the template begins, unless it belongs to a copy before this one.
+    begins = F.transform("c", lambda s: F.col("first") + F.array_position("r", s) - F.array_position("template", s))
+    near = F.filter(begins, lambda b: F.abs(b - F.col("start")) <= F.col("n") / 2)
+    begin = F.coalesce(F.get(near, F.lit(0)), F.col("start"))
     share = F.size("c") / F.size(F.array_distinct("template"))
     places = places.groupBy("doc_id", "row", "license", "n", F.greatest(begin, F.lit(0)).alias("at_word"))
     places = places.agg(F.max(share).alias("containment"))
