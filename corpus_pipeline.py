@@ -24,8 +24,9 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of all matching lines, and no document that is left without words."""
     left = line_dedup.drop_repeated_lines(docs)
-    left = left.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
-    n_chars = F.when(F.col("lines_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    removed = F.col(left.columns[-1])
+    left = left.where((removed == 0) | F.col("text").rlike(r"[^ \t-\r]"))
+    n_chars = F.when(removed > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", n_chars).select(*docs.columns)
 
 

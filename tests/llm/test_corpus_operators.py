@@ -265,8 +265,24 @@ def test_shards_are_even_and_stable(spark, mixed):
     assert moved < 0.1 * 10_007
     placed = sharding.place_documents(mixed, names)
     assert placed.count() == mixed.count() and placed.columns == [*mixed.columns, "slot", "shard"]
-    with pytest.raises(ValueError, match="exist already"):
-        sharding.place_documents(placed, names)
+    again = sharding.place_documents(placed, names)
+    assert again.columns == [*placed.columns, "slot_2", "shard_2"] and again.where("shard = shard_2").count() == placed.count()
+
+
+def test_taken_column_names_are_kept(spark):
+    line = " ".join(words(1, 9))
+    rows = [(i, f"{line}\n{' '.join(words(i + 2, 9))}", "a", 7, 8, 9, 5, "g") for i in range(3)]
+    columns = ", source string, lines_removed int, mix_pass int, MIX_ROW int, n_chars long, gone string"
+    docs = spark.createDataFrame(rows, DOCS + columns)
+    found = line_dedup.drop_repeated_lines(docs)
+    assert sorted((r["doc_id"], r["lines_removed"], r["gone"], r["lines_removed_2"]) for r in found.collect()) == [
+        (0, 7, "g", 0), (1, 7, "g", 1), (2, 7, "g", 1),
+    ]
+    mixed, _ = mixing.mix_sources(docs)
+    assert mixed.columns == [*docs.columns, "mix_pass_2", "mix_block", "mix_row_2"]
+    assert {(r["mix_pass"], r["mix_pass_2"]) for r in mixed.collect()} == {(8, 0)}
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert left.columns == docs.columns and sorted(r["n_chars"] for r in left.collect())[0] == 5
 
 
 def test_neighbours_find_nine_in_ten(spark):

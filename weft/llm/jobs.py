@@ -53,7 +53,7 @@ def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Repeat small sources, up to four times, until the mixture is even enough."""
     mixed, mixture = mixing.mix_sources(documents(spark, folder))
     weight = F.coalesce(*[F.when(F.col("source").eqNullSafe(F.lit(s)), F.lit(w)) for s, w in mixture.weights.items()], F.lit(0.0))
-    return mixed.select("doc_id", "source", "n_chars", weight.alias("weight"), "mix_pass", "mix_block", "mix_row")
+    return mixed.select("doc_id", "source", "n_chars", weight.alias("weight"), *mixed.columns[-3:])
 
 
 def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weft.llm.stored import numbered, stored
+from weft.llm.stored import free_name, numbered, stored
 
 SHINGLE_WORDS = 5
 BUCKETS = 1 << 16
@@ -128,15 +128,15 @@ def drop_repeated_lines(
     words go if an earlier line has the same words.  Lines without words, null texts and rows
     with a null id always stay.  Rows
     that share an id are compared like others, so a row that comes twice keeps its lines once.
-    A column of ``docs`` named ``count_name`` is refused.
+    If ``docs`` has a column ``count_name``, the last column, which holds the counts, gets the
+    first free name of ``count_name_2``, ``count_name_3``...
     """
-    if count_name.lower() in {c.lower() for c in docs.columns}:
-        raise ValueError(f"column {count_name} exists already")
     rows, row = numbered(docs, "line-documents")
+    lost = free_name(rows, "gone")
     gone = repeated_lines(rows.select(F.col(id_col).alias("doc_id"), F.col(row).alias("row"), F.col(text_col).alias("text")), similarity)
-    gone = gone.groupBy(F.col("row").alias(row)).agg(F.collect_set("line_no").alias("_gone"))
+    gone = gone.groupBy(F.col("row").alias(row)).agg(F.collect_set("line_no").alias(lost))
     joined = rows.join(stored(gone, "repeated-lines"), row, "left")
-    left = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
+    left = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains(lost, i))
+    text = F.when(F.col(lost).isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
     columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).alias(count_name))
+    return joined.select(*columns, F.coalesce(F.size(lost), F.lit(0)).alias(free_name(docs, count_name)))

@@ -21,7 +21,7 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weft.llm.stored import stored
+from weft.llm.stored import free_name, stored
 
 BLOCKS = 4096
 
@@ -90,12 +90,11 @@ def mix_sources(
 
     ``tokens`` counts a document's tokens; by default its words.  Returns ``docs`` with
     ``mix_pass`` (from 0), ``mix_block`` and ``mix_row``, by which a source's rows sort
-    into the order to draw them in, and the mixture.  A null source is a source of its own;
+    into the order to draw them in, and the mixture.  These are always the last three columns;
+    one whose name ``docs`` has already gets the first free one of ``mix_pass_2``...  A null source is a source of its own;
     sources without tokens appear once.  Rows with equal ids are drawn together.  The
     number of sources must be small enough for a list of them.
     """
-    if clash := {"mix_pass", "mix_block", "mix_row"} & {c.lower() for c in docs.columns}:
-        raise ValueError(f"columns {sorted(clash)} exist already")
     session, key = docs.sparkSession, F.col(id_col).cast("string")
     rows = docs.select(
         F.struct("*").alias("doc"),
@@ -139,4 +138,5 @@ def mix_sources(
         "doc", "key", "block", F.explode(F.sequence(F.lit(0), copies - 1)).alias("mix_pass")
     )
     number = F.col("mix_pass")
-    return drawn.select("doc.*", "mix_pass", block_order(number).alias("mix_block"), row_order(number).alias("mix_row")), mixture
+    added = {"mix_pass": number, "mix_block": block_order(number), "mix_row": row_order(number)}
+    return drawn.select("doc.*", *[c.alias(free_name(docs, name)) for name, c in added.items()]), mixture

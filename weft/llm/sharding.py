@@ -13,6 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weft.llm.stored import free_name
+
 TABLE_SIZE = 65_537
 
 
@@ -46,12 +48,10 @@ def place_documents(
 ) -> DataFrame:
     """``docs`` with the slot and the shard of every row, chosen by its id alone.
 
-    Rows with equal ids share a shard, and so do all rows with a null id.  A column of
-    ``docs`` that has one of the new names is refused, as it would be lost.
+    Rows with equal ids share a shard, and so do all rows with a null id.  If ``docs`` has
+    a column of a new name, the new one gets the first free name of ``slot_2``, ``slot_3``...
     """
-    taken = {c.lower() for c in docs.columns} & {slot_name.lower(), shard_name.lower()}
-    if taken:
-        raise ValueError(f"columns {sorted(taken)} exist already; choose other names")
+    slot_name, shard_name = free_name(docs, slot_name), free_name(docs, shard_name)
     table = [(slot, shards[i]) for slot, i in enumerate(fill_table(shards, size))]
     lookup = docs.sparkSession.createDataFrame(table, f"`{slot_name}` int, `{shard_name}` string")
     slot = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(size)).cast("int")
