@@ -16,9 +16,10 @@ from weft.session import table_path
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents that a model fitted on the labelled ones finds toxic."""
+    """Reject documents that a model fitted on the folder's labelled ones finds toxic."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels))
+    labelled = spark.read.parquet(table_path(sf_dir, "documents"))
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(labelled, labels))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

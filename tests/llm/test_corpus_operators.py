@@ -213,6 +213,15 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.score_toxicity(docs, clean).where("toxic").count() == 0
 
 
+def test_toxic_documents_without_labels_go(spark, tmp_path):
+    rows = [(i, " ".join([*words(i, 40), *["zzgrobl"] * (i % 3 == 0)]), int(i % 3 == 0)) for i in range(330)]  # an invented insult
+    docs = spark.createDataFrame(rows, DOCS + ", toxic int")
+    docs.where("doc_id < 300").select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    docs.where("doc_id < 300").select("doc_id", "toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    left = corpus_pipeline.drop_toxic_documents(spark, docs.where("doc_id >= 300"), str(tmp_path))
+    assert {r["doc_id"] for r in left.collect()} == {i for i in range(300, 330) if i % 3}
+
+
 def test_licenses_at_any_place(spark):
     mit = licenses.TEMPLATES["MIT"]
     edited = mit.replace("free of charge", "gratis").replace("merge, ", "")
