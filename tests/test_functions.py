@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from weft.functions.ranking import global_row_number, running_totals
-from weft.functions.text import double_text, lower_whitespace_tokens, split_on_space
+from weft.functions.text import double_text, escape_breaks, lower_whitespace_tokens, split_on_literal, split_on_space, unescape_breaks
 from weft.functions.vectors import sparse_vector
 
 
@@ -42,6 +43,30 @@ def test_whitespace_tokens_hand_cases(spark):
     assert got == [want for _, want in cases]
 
 
+def test_split_on_literal_drops_trailing_delimiters(spark):
+    cases = [("a::b::", ["a", "b"]), ("::a", ["", "a"]), ("a::::b", ["a", "", "b"]), ("::::", []), ("", [""]), ("a:::", ["a:"])]
+    df = spark.createDataFrame([(c,) for c, _ in cases], "s string")
+    got = [r[0] for r in df.select(split_on_literal("s", "::")).collect()]
+    assert got == [want for _, want in cases]
+
+
+def test_splitting_long_runs_of_delimiters_is_linear(spark):
+    n = 1_000_000
+    df = spark.range(1).select(*[F.concat(F.lit("a"), F.repeat(F.lit(d), n), F.lit("b")).alias(name) for name, d in [("s", " "), ("c", "::")]])
+    start = time.monotonic()
+    row = df.select(F.size(split_on_space("s")), F.size(lower_whitespace_tokens("s")), F.size(split_on_literal("c", "::"))).first()
+    assert tuple(row) == (n + 1, n + 1, n + 1)
+    assert time.monotonic() - start < 30
+
+
+def test_escaped_breaks_come_back(spark):
+    texts = ["", "a\nb", "\\n", "\\\n", "\r\\", "\\\\n\n\\", "c:\\new\\\r\n", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string").select("s", escape_breaks("s").alias("e"))
+    rows = df.select("s", "e", unescape_breaks("e")).collect()
+    assert [r[2] for r in rows] == texts
+    assert not any("\n" in r["e"] or "\r" in r["e"] for r in rows if r["e"])
+
+
 def test_double_text(spark):
     df = spark.createDataFrame([(3.0,), (0.25,), (None,), (-1.5,)], "x double")
     assert [r[0] for r in df.select(double_text("x")).collect()] == ["3.0", "0.25", "null", "-1.5"]

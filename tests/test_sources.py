@@ -39,6 +39,15 @@ def test_libsvm_valid_skipped_and_quarantined(spark):
     assert libsvm_width(scan.rows) == 5
 
 
+def test_libsvm_lines_of_any_length(spark):
+    n = 100_000
+    pairs = " ".join(f"{i}:{i}.5" for i in range(1, n + 1))
+    scan = scan_libsvm(lines(spark, [f"1 {pairs}", f"1 {pairs} x:1", f"0 {pairs} {n}:1"]))
+    (row,) = scan.rows.select("line_no", F.size("indices").alias("n"), F.element_at("values", -1).alias("last")).collect()
+    assert tuple(row) == (0, n, n + 0.5)
+    assert sorted(r[0] for r in scan.rejects.select("line_no").collect()) == [1, 2]
+
+
 def test_ratings_parse(spark):
     values = ["17::4::3.5::1767300000::", "1::7::4.0", "userId::movieId::rating::timestamp", "",
               "17::x::4.0::1", "1::2::3::4::5", "3000000000::1::1.0::1", "5::6::0.5::7"]

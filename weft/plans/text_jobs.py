@@ -22,7 +22,7 @@ from weft.operators.models import fit_cached
 from weft.session import read_table, run_folder
 from weft.sources.lines import lines_to_table as cut_lines
 from weft.sources.lines import table_to_lines as join_columns
-from weft.sources.lines import write_line_folder
+from weft.sources.lines import read_line_folder, write_line_folder
 
 SEED = 42
 
@@ -55,8 +55,8 @@ def parquet_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the dense-vector lines as a text folder and read the lines back."""
     out = f"{run_folder(spark, 'text_roundtrip')}/lines"
-    write_line_folder(read_table(spark, sf_dir, "matrix_lines"), out)
-    return spark.read.option("lineSep", "\n").text(out)
+    write_line_folder(read_table(spark, sf_dir, "matrix_lines"), out, escaped=False)
+    return read_line_folder(spark, out, escaped=False)
 
 
 def lines_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,8 +77,8 @@ def split_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Seeded 50% split of the binary LIBSVM lines into A and B by text."""
     run = run_folder(spark, "split_lines")
     a, b = tbl.split_lines(read_table(spark, sf_dir, "svm_lines"), 0.5, SEED, key_cols=["line_no", "value"])
-    write_line_folder(a, f"{run}/A")
-    write_line_folder(b, f"{run}/B")
+    write_line_folder(a, f"{run}/A", escaped=False)
+    write_line_folder(b, f"{run}/B", escaped=False)
     side_a = a.select(F.lit("A").alias("side"), "value")
     side_b = b.select(F.lit("B").alias("side"), "value")
     return side_a.unionByName(side_b)

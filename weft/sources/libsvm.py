@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from weft.functions.vectors import sparse_vector
 from weft.sources.scan import NUMBER, Scan, split_valid
 
-LIBSVM_LINE = rf"^{NUMBER}(?: [0-9]{{1,10}}:{NUMBER})*\z"
+# The possessive ``*+`` keeps no way back into earlier pairs, so that lines may be of any length.
+LIBSVM_LINE = rf"^{NUMBER}(?: [0-9]{{1,10}}:{NUMBER})*+\z"
 
 
 def scan_libsvm(lines: DataFrame, value_col: str = "value", key_col: str = "line_no") -> Scan:

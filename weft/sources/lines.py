@@ -6,24 +6,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.functions.text import decode_escapes, split_on_literal, value_text
+from weft.functions.text import decode_escapes, escape_breaks, split_on_literal, strip_trailing, unescape_breaks, value_text
 from weft.functions.vectors import dense_vector
 from weft.sources.scan import NUMBER, Scan, is_integer, is_number, split_valid
 
 
 # ---------------------------------------------------------------- plain lines
-def read_line_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text folder as ``value string``."""
-    return spark.read.text(path)
+def read_line_folder(spark: SparkSession, path: str, escaped: bool = True) -> DataFrame:
+    """What :func:`write_line_folder` wrote, as ``value string``; ``escaped`` as it was there."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(unescape_breaks("value").alias("value")) if escaped else lines
 
 
-def write_line_folder(lines: DataFrame, path: str, value_col: str = "value") -> str:
+def write_line_folder(lines: DataFrame, path: str, value_col: str = "value", escaped: bool = True) -> str:
     """Write one text line per row; refuses to overwrite an existing folder.
 
-    Line breaks inside a value are written as ``\\n`` and ``\\r``, so that every row stays
-    one line.
+    Line breaks inside a value are written as ``\\n`` and ``\\r`` and backslashes as ``\\\\``,
+    so that every row stays one line and can be read back.  Without ``escaped``, values are
+    written as they are, for rows that were lines of a file already.
     """
-    value = F.replace(F.replace(F.col(value_col), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    value = escape_breaks(value_col) if escaped else F.col(value_col)
     lines.select(value.alias("value")).write.mode("errorifexists").text(path)
     return path
 
@@ -63,7 +65,7 @@ def scan_ratings(lines: DataFrame, value_col: str = "value") -> Scan:
     lines have exactly four fields with integer ids in int range, a numeric rating and
     an integer time.  ``rows``: user int, item int, rating float, ts bigint."""
     v = F.col(value_col)
-    parts = F.split(F.regexp_replace(v, "(?:::)+\\z", ""), "::", -1)
+    parts = F.split(strip_trailing(v, "::"), "::", -1)
     staged = lines.select(value_col, parts.alias("_f"))
     f = [F.col("_f")[i] for i in range(4)]
     ok = (
