@@ -27,15 +27,19 @@ def read_definition(path: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Turns texts into little-endian unsigned 32-bit token ids, as bytes."""
+    """Turns texts into little-endian unsigned 32-bit token ids, as bytes.
 
-    def __init__(self, definition: str, max_words: int = 1_000_000):
+    With ``plain_specials``, the strings of special tokens are ordinary text.
+    """
+
+    def __init__(self, definition: str, max_words: int = 1_000_000, plain_specials: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = plain_specials
         self._max_words = max_words
         self._words: dict[str, bytes | None] = {}
         self._ends: dict[str, bytes] = {}
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = [] if plain_specials else [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self._tokenizer.get_vocab()
         self._space_led = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._space_led[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
@@ -89,13 +93,14 @@ class TextEncoder:
         return out
 
 
-def task_encoder(definition: str) -> TextEncoder:
+def task_encoder(definition: str, plain_specials: bool = False) -> TextEncoder:
     """The Python worker's encoder, kept with the words it has learned for later tasks.
 
     Functions reach the workers by value, so their modules' globals last for one task
     only; a module of the worker's own holds what should last longer.
     """
     kept = sys.modules.setdefault("weft_task_encoders", ModuleType("weft_task_encoders")).__dict__
-    if definition not in kept:
-        kept[definition] = TextEncoder(definition)
-    return kept[definition]
+    key = definition if not plain_specials else (definition, plain_specials)
+    if key not in kept:
+        kept[key] = TextEncoder(definition, plain_specials=plain_specials)
+    return kept[key]

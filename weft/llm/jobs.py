@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import licenses, line_dedup, mixing, neighbours, packing, quality, sharding, simhash, token_files, toxicity
+from weft.llm import alignment, licenses, line_dedup, mixing, neighbours, packing, quality, sharding, simhash, token_files, toxicity
 from weft.llm.encoding import read_definition
 from weft.session import run_folder, table_path
 
@@ -76,3 +76,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with its place."""
     return licenses.scan_licenses(documents(spark, folder))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model match in every document."""
+    return alignment.align_tokenizers(documents(spark, folder), read_definition(), alignment.read_pieces())[0]
