@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import alignment, licenses, line_dedup, mixing, neighbours, packing, quality, sharding, simhash, token_files, toxicity
+from weft.llm import alignment, licenses, line_dedup, mixing, neighbours, packing, quality, sharding, simhash, token_files, toxicity, vector_dedup
 from weft.llm.encoding import read_definition
 from weft.session import run_folder, table_path
 
@@ -81,3 +81,8 @@ def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level BPE and of a sentencepiece model match in every document."""
     return alignment.align_tokenizers(documents(spark, folder), read_definition(), alignment.read_pieces())[0]
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings linked by a cosine of at least 0.95, and which one of each group stays."""
+    return vector_dedup.near_duplicate_vectors(spark.read.parquet(table_path(folder, "embeddings")), similarity=0.95)
