@@ -6,7 +6,7 @@ block: within that block's share of the squared distance.  So each block is join
 on its own, and what comes near in any is verified on the whole vectors.  No pair is missed.
 
 For a block's range join, a small tree splits the subspace into cells.  A vector lives in one
-cell and also visits those within its range.  Cells with many vectors are dealt out as
+cell and also visits those within its range that are numbered lower, so that cells meet once.  Cells with many vectors are dealt out as
 combinations of bounded parts.  A task holds whole vectors, so it verifies pairs itself and
 returns, instead of pairs, how many links each vector has and which groups they form.  A pair
 that is close in several blocks counts in the first.  To let all tasks agree on which that
@@ -28,8 +28,8 @@ from weft.llm.neighbours import rotation, usable
 from weft.llm.stored import stored
 
 SCALE = 1 << 20  # whole numbers per unit of length
-PART, STRIP = 8192, 512
-HOME, VISIT = 1, 2
+PART, STRIP = 1 << 15, 256
+HOME, VISIT, OWN = 1, 2, 4  # in a task as one living in the cell, as a visitor, and as a visitor to its own cell
 
 
 class Cells:
@@ -48,7 +48,7 @@ class Cells:
             at[below] = 2 * node + (points[below, self.coordinate[node]] > self.cut[node])
 
     def visits(self, points: np.ndarray, budget: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Points, cells within the squared distance ``budget`` of them, and whether they live there."""
+        """Points, the cells they visit with the squared distance ``budget``, and whether they live there."""
         row, node, home = np.arange(len(points)), np.ones(len(points), dtype=int), np.ones(len(points), dtype=bool)
         away = np.zeros_like(points)  # how far a cell is from the point along each coordinate
         for _ in range(self.depth):
@@ -61,7 +61,8 @@ class Cells:
             row, home = np.append(row, row[also]), np.append(home, np.zeros(also.sum(), dtype=bool))
             node = np.append(2 * node + (gap > 0), (2 * node + (gap <= 0))[also])
             away = np.concatenate([away, far[also]])
-        return row, node - 2**self.depth, home
+        lower = node <= node[: len(points)][row]  # the first nodes are those that the points live in
+        return row[lower], node[lower] - 2**self.depth, home[lower]
 
 
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -120,32 +121,38 @@ class Subspaces:
 
         Yields vectors with the number of rows linked to them, and with a vector of their group.
         """
+        block, budget = self.blocks[i], self.budgets[i]
         unit, ids, sizes = self.unit(x), homes["g"].to_numpy(), homes["size"].to_numpy()
-        turned = self.turned(unit)
+        asking, their_ids, their_sizes = self.unit(y), visitors["g"].to_numpy(), visitors["size"].to_numpy()
+        elsewhere = visitors["role"].to_numpy() & OWN == 0
+        turned, their_turned = self.turned(unit), self.turned(asking)
+        # One product of single precision gives rough distances, which few pairs pass.
+        part, their_part = (t[:, block] / SCALE for t in (turned, their_turned))
+        square = lambda a: (a**2).sum(axis=1)
+        rough = np.column_stack([part, np.ones(len(x)), square(part)]).astype("f4").T
+        their_rough = np.column_stack([-2 * their_part, square(their_part), np.ones(len(y))]).astype("f4")
         for at in range(0, len(y), STRIP):
-            strip = slice(at, at + STRIP)
-            asking, their_ids, their_sizes = self.unit(y[strip]), visitors["g"].to_numpy()[strip], visitors["size"].to_numpy()[strip]
-            their_turned = self.turned(asking)
-            near = _squares(their_turned[:, self.blocks[i]], turned[:, self.blocks[i]]) <= self.budgets[i]
-            near &= their_ids[:, None] > ids[None, :]
-            for check in ("whole", *range(i)):
-                rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-                if not len(rows):
-                    break
-                if check == "whole":
-                    good = asking[rows] @ unit[columns].T >= self.similarity
-                else:
-                    block = self.blocks[check]
-                    good = _squares(their_turned[rows, block], turned[columns, block]) > self.budgets[check]
-                near[np.ix_(rows, columns)] &= good
+            near = their_rough[at : at + STRIP] @ rough <= budget / SCALE**2 + 1e-5
             rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-            if len(rows):
-                linked, a, b = near[np.ix_(rows, columns)], their_ids[rows], ids[columns]
-                yield a, a, linked @ sizes[columns]
-                yield b, b, their_sizes[rows] @ linked
-                of_a, of_b = _connected(linked, a, b)
+            if not len(rows):
+                continue
+            near, rows = near[np.ix_(rows, columns)], rows + at
+            near &= elsewhere[rows][:, None] | (their_ids[rows][:, None] > ids[columns])
+            near &= asking[rows] @ unit[columns].T >= self.similarity
+            for earlier in range(i + 1):
+                if near.any():
+                    b = self.blocks[earlier]
+                    close = _squares(their_turned[rows, b], turned[columns, b]) <= self.budgets[earlier]
+                    near &= close if earlier == i else ~close
+            linking, linked = near.any(axis=1), near.any(axis=0)
+            if linking.any():
+                near, rows, columns = near[np.ix_(linking, linked)], rows[linking], columns[linked]
+                a, b = their_ids[rows], ids[columns]
+                yield a, a, near @ sizes[columns]
+                yield b, b, their_sizes[rows] @ near
+                of_a, of_b = _connected(near, a, b)
                 yield a, of_a, np.zeros(len(a), dtype=np.int64)
-                yield b[of_b != b], of_b[of_b != b], np.zeros((of_b != b).sum(), dtype=np.int64)
+                yield b, of_b, np.zeros(len(b), dtype=np.int64)
 
 
 def near_duplicate_vectors(
@@ -212,7 +219,7 @@ def near_duplicate_vectors(
                 host, guest_part = host[other], guest_part[other]
                 entry = np.append(guest, host)
                 task = np.append(host_part * visit_parts[cell[guest]] + theirs[guest], mine[host] * visit_parts[cell[host]] + guest_part)
-                role = np.append(VISIT + HOME * (home[guest] & (host_part == mine[guest])), np.full(len(host), HOME))
+                role = np.append(VISIT + OWN * home[guest] + HOME * (home[guest] & (host_part == mine[guest])), np.full(len(host), HOME))
                 source = row[entry]
                 yield pd.DataFrame({
                     "task": first_task[cell[entry]] + task, "role": role, "g": f["g"].to_numpy()[source],
