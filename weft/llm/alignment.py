@@ -29,11 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from weft.llm.encoding import task_encoder
+from weft.llm.encoding import TextEncoder
 from weft.llm.stored import stored
 
-PART_BYTES, CHUNK_BYTES = 1 << 21, 1 << 24  # texts aligned at once, and counted together
+PART_BYTES, CHUNK_BYTES = 1 << 20, 1 << 23  # texts aligned at once, and counted together
 WIDE_GROUP = 4096
+MAX_WORDS = 300_000  # kept by each encoder
 FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -124,6 +125,14 @@ def linked_pairs(ids_a: np.ndarray, ids_b: np.ndarray, cuts_a: np.ndarray, cuts_
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
+def merged(texts: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's different pairs in order, with how often they occur in it."""
+    order = np.lexsort((pairs, texts))
+    texts, pairs, times = texts[order], pairs[order], times[order]
+    new = np.flatnonzero(np.append(True, (np.diff(texts) != 0) | (np.diff(pairs) != 0)))
+    return texts[new].astype(np.int32), pairs[new], np.add.reduceat(times, new).astype(np.int32)
+
+
 class PieceEncoder:
     """Ids of a sentencepiece model, as little-endian unsigned 32-bit numbers in bytes.
 
@@ -132,7 +141,7 @@ class PieceEncoder:
     whole.
     """
 
-    def __init__(self, pieces: sentencepiece.SentencePieceProcessor, max_words: int = 1_000_000):
+    def __init__(self, pieces: sentencepiece.SentencePieceProcessor, max_words: int = MAX_WORDS):
         self._pieces, self._max_words = pieces, max_words
         self._words: dict[str, bytes] = {}
         names = map(pieces.id_to_piece, range(pieces.get_piece_size()))
@@ -156,7 +165,7 @@ class Aligner:
     """Encodes texts with both tokenizers and links their tokens."""
 
     def __init__(self, definition: str, model: bytes):
-        self.encoder = task_encoder(definition, plain_specials=True)
+        self.encoder = TextEncoder(definition, MAX_WORDS, plain_specials=True)
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.pieces = PieceEncoder(pieces)
         self.bytes_a, self.bytes_b = byte_level_table(definition), piece_table(pieces)
@@ -165,7 +174,7 @@ class Aligner:
         self.names = [f"{i}{end}".encode() for end in ",|;" for i in range(self.width)]
 
     def align(self, texts: list[str | None]) -> tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's figures and digest, then text, pair and number of all its links."""
+        """Each text's figures and digest, then texts, their different pairs, and how often they are linked."""
         spaced = [" " + t if t else None for t in texts]
         used = [i for i, t in enumerate(spaced) if t]
         ids_a, ids_b = (
@@ -179,7 +188,7 @@ class Aligner:
         used, ids_a, ids_b = ([x for x, ok in zip(column, same) if ok] for column in (used, ids_a, ids_b))
         figures = [(0, 0, 0, 0, "")] * len(texts)
         if not used:
-            return figures, *np.zeros((3, 0), dtype=np.int64)
+            return figures, *(np.zeros(0, dtype=t) for t in (np.int32, np.int64, np.int32))
         ends = [np.cumsum([len(x) for x in side]) for side in (ids_a, ids_b)]
         a, b = np.concatenate(ids_a), np.concatenate(ids_b)
         # The texts are aligned as one: both sides end together at the end of each.
@@ -202,7 +211,7 @@ class Aligner:
             written = b"".join(map(self.names.__getitem__, order[starts[k] : starts[k + 1]].tolist()))
             digest = hashlib.sha256(written[:-1]).hexdigest()
             figures[i] = (len(ids_a[k]), len(ids_b[k]), int(n_groups[k]), int(links[k]), digest)
-        return figures, np.array(used)[text_of[group]], x * self.width + y, times
+        return figures, *merged(np.array(used)[text_of[group]], x * self.width + y, times)
 
 
 def _parts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[list, list]]:
@@ -227,11 +236,7 @@ def _list_array(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 
 def _chunk(index: int, docs: list[tuple], texts: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
     """One row: the documents, their pairs as steps through the chunk's pairs, and those."""
-    order = np.lexsort((pairs, texts))
-    texts, pairs, times = texts[order], pairs[order], times[order]
-    new = np.flatnonzero(np.append(True, (np.diff(texts) != 0) | (np.diff(pairs) != 0))[: len(texts)])
-    times = np.add.reduceat(times, new) if len(new) else times
-    texts, (known, place, n_docs) = texts[new], np.unique(pairs[new], return_inverse=True, return_counts=True)
+    known, place, n_docs = np.unique(pairs, return_inverse=True, return_counts=True)
     sizes = np.bincount(texts, minlength=len(docs))
     steps = np.diff(place, prepend=0)
     first = (sizes.cumsum() - sizes)[sizes > 0]
@@ -249,7 +254,7 @@ def _chunk(index: int, docs: list[tuple], texts: np.ndarray, pairs: np.ndarray,
 
 CHUNK = (
     "chunk long, doc_id array<long>, " + ", ".join(f"{c} array<long>" for c in FIGURES)
-    + ", groups_sha256 array<string>, n_pairs array<long>, steps array<int>, times array<long>, pairs array<long>, pair_docs array<long>"
+    + ", groups_sha256 array<string>, n_pairs array<long>, steps array<int>, times array<int>, pairs array<long>, pair_docs array<long>"
 )
 
 
