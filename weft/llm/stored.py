@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +36,17 @@ def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """
     row = free_name(df, "row_number")
     return stored(df.withColumn(row, F.monotonically_increasing_id()), name), row
+
+
+def identified(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` with a number that tells its rows apart, and that column's name.
+
+    Rows that come from Parquet files, filtered or with other columns, are told apart by
+    their places there, and need not be stored once more.  (Two rows could share a number by
+    chance, but not with the same id as well.)
+    """
+    row = free_name(df, "row_number")
+    try:
+        return df.withColumn(row, F.xxhash64("_metadata.file_path", "_metadata.row_index")), row
+    except AnalysisException:
+        return numbered(df, name)
