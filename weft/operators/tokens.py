@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weft.functions.ranking import global_row_number
 from weft.functions.text import lower_whitespace_tokens, split_on_space
+from weft.operators.top_products import top_products
+from weft.session import run_folder
 
 # Stop lists up to this many entries are inlined as an array literal in the plan;
 # longer lists are applied with an anti-join instead.
@@ -74,3 +77,23 @@ def stopword_word_count(df: DataFrame, text_col: str, stop_words: DataFrame) ->
 def word_count_lines(counts: DataFrame) -> DataFrame:
     """``(word,n)`` text lines of a word count."""
     return counts.select(F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("n").cast("string"), F.lit(")")).alias("value"))
+
+
+def similar_words(vectors: DataFrame, k: int = 10) -> DataFrame:
+    """``(word, rank, neighbour, similarity)``: the ``k`` other words whose vectors have the
+    largest cosine with each word's own, ties to the smaller word in code-point order.
+
+    A vector of length 0 has a similarity of 0 to all others.
+    """
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    unit = vectors.select("word", length.alias("length"), "vector")
+    unit = unit.select("word", F.transform("vector", lambda x: F.when(F.col("length") > 0, x / F.col("length")).otherwise(0.0)).alias("vector"))
+    path = run_folder(vectors.sparkSession, "word-numbers")
+    global_row_number(unit, "word", "id").write.parquet(path)
+    numbered = vectors.sparkSession.read.parquet(path)
+    best = top_products(numbered, numbered, k, exclude_self=True)
+    words = numbered.select("id", "word")
+    best = best.join(words.withColumnRenamed("id", "query"), "query")
+    best = best.join(words.select(F.col("id").alias("item"), F.col("word").alias("neighbour")), "item")
+    similarity = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("score")))  # rounding may exceed 1
+    return best.select("word", "rank", "neighbour", similarity.alias("similarity"))

@@ -3,9 +3,10 @@
 Plan shape shared by these jobs: words are exploded with a row key, counted per word
 with partial aggregation (frequent words stay cheap), joined to word-level weights
 once, and regrouped per row with ``collect_list`` -- a list never grows beyond one
-row's words.  Word-level tables are joined to tokens by :func:`weft.functions.joins.lookup_join`:
-broadcast when their row count is below a bound, shuffled and sort-merged (with
-adaptive skew splitting) above it.
+row's words.  Word-level tables are joined to tokens by :func:`weft.functions.joins.lookup_join`,
+which lets Spark broadcast small ones by their size in bytes.
+
+Where a function takes ``id_col``, a list of columns keeps all of them in the result.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ def _words(text_col: str | None, words_col: str | None):
     return split_on_space(text_col)
 
 
+def _columns(id_col: str | list[str]) -> list[str]:
+    return [id_col] if isinstance(id_col, str) else list(id_col)
+
+
 def _has_text(text_col: str | None, words_col: str | None):
     """Null test on the stored column, cheap and pushed to the scan."""
     return F.col(words_col if words_col is not None else text_col).isNotNull()
@@ -79,12 +84,23 @@ def idf_lines(idf: DataFrame) -> DataFrame:
     return idf.select(F.concat(F.col("word"), F.lit(" "), double_text("idf")).alias("value"))
 
 
+def parse_idf_lines(lines: DataFrame) -> DataFrame:
+    """``(word, idf)`` from the lines of :func:`idf_lines`; the number follows the last space."""
+    return lines.select(_cut_last("value", " ").alias("word"), F.substring_index("value", " ", -1).cast("double").alias("idf"))
+
+
+def _cut_last(text, delimiter: str) -> F.Column:
+    """What stands before the last ``delimiter``."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.left(text, F.length(text) - F.length(F.substring_index(text, delimiter, -1)) - 1)
+
+
 def word_tfidf(
     df: DataFrame,
     idf: DataFrame,
     text_col: str = "sentence",
     words_col: str | None = None,
-    id_col: str = "doc_id",
+    id_col: str | list[str] = "doc_id",
 ) -> DataFrame:
     """Per row, its distinct words in first-occurrence order as ``(name, value)`` with
     ``value = df x idf``: ``df`` counts the input rows containing the word, so a word
@@ -92,18 +108,18 @@ def word_tfidf(
     rows left without words and rows without text; zero scores stay."""
     words = _words(text_col, words_col)
     keyed = df.where(_has_text(text_col, words_col)).select(
-        F.monotonically_increasing_id().alias("_rk"), id_col, F.array_distinct(words).alias("_w")
+        F.monotonically_increasing_id().alias("_rk"), *_columns(id_col), F.array_distinct(words).alias("_w")
     )
-    toks = explode_words(keyed, "_w", ["_rk", id_col], with_pos=True)
+    toks = explode_words(keyed, "_w", ["_rk", *_columns(id_col)], with_pos=True)
     dfs = toks.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     scores = dfs.join(idf.select("word", "idf"), "word").select("word", (F.col("df") * F.col("idf")).alias("score"))
     scored = lookup_join(toks, scores, "word")
-    return scored.groupBy("_rk", id_col).agg(
+    return scored.groupBy("_rk", *_columns(id_col)).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("_pos", "word", "score"))),
             lambda s: F.struct(s["word"].alias("name"), s["score"].alias("value")),
         ).alias("features")
-    ).select(id_col, "features")
+    ).select(*_columns(id_col), "features")
 
 
 def weighted_terms(
@@ -111,7 +127,7 @@ def weighted_terms(
     idf: DataFrame,
     text_col: str = "sentence",
     words_col: str | None = None,
-    id_col: str = "doc_id",
+    id_col: str | list[str] = "doc_id",
     keep_empty: bool = True,
 ) -> DataFrame:
     """Per row with text, each distinct word in first-occurrence order with
@@ -126,26 +142,26 @@ def weighted_terms(
     """
     words = _words(text_col, words_col)
     keyed = df.where(_has_text(text_col, words_col)).select(
-        F.monotonically_increasing_id().alias("_rk"), id_col, words.alias("_w")
+        F.monotonically_increasing_id().alias("_rk"), *_columns(id_col), words.alias("_w")
     )
-    toks = keyed.select("_rk", id_col, F.posexplode_outer("_w").alias("_pos", "word"))
-    per_row = toks.groupBy("_rk", id_col, "word").agg(
+    toks = keyed.select("_rk", *_columns(id_col), F.posexplode_outer("_w").alias("_pos", "word"))
+    per_row = toks.groupBy("_rk", *_columns(id_col), "word").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("tf")
     )
     scored = lookup_join(per_row, idf.select("word", "idf"), "word", "left")
     scored = scored.withColumn("value", F.col("tf") * F.col("idf"))
     known = F.col("_first").isNotNull() & F.col("idf").isNotNull()
-    out = scored.groupBy("_rk", id_col).agg(
+    out = scored.groupBy("_rk", *_columns(id_col)).agg(
         F.transform(
             F.array_sort(F.collect_list(F.when(known, F.struct("_first", "word", "value")))),
             lambda s: F.struct(s["word"].alias("name"), s["value"].alias("value")),
         ).alias("features")
-    ).select(id_col, "features")
+    ).select(*_columns(id_col), "features")
     return out if keep_empty else out.where(F.size("features") > 0)
 
 
 def tfidf_document_weights(
-    df: DataFrame, text_col: str = "sentence", words_col: str | None = None, id_col: str = "doc_id"
+    df: DataFrame, text_col: str = "sentence", words_col: str | None = None, id_col: str | list[str] = "doc_id"
 ) -> DataFrame:
     """Textbook TF-IDF: ``(count in the row) x ln(N / df)`` with exact division, ``N``
     counting all input rows; a row of only separators gives an empty list."""
@@ -154,10 +170,22 @@ def tfidf_document_weights(
     return weighted_terms(df, idf, text_col, words_col, id_col, keep_empty=True)
 
 
+def named_feature_text(features: str = "features") -> F.Column:
+    """``word:score word:score ...`` text of named features."""
+    pairs = F.transform(features, lambda s: F.concat(s["name"], F.lit(":"), double_text(s["value"])))
+    return F.array_join(pairs, " ")
+
+
 def named_feature_lines(df: DataFrame) -> DataFrame:
     """``word:score word:score ...`` text lines of named features."""
-    pairs = F.transform("features", lambda s: F.concat(s["name"], F.lit(":"), double_text(s["value"])))
-    return df.select(F.array_join(pairs, " ").alias("value"))
+    return df.select(named_feature_text().alias("value"))
+
+
+def parse_named_features(text: str) -> F.Column:
+    """Named features from their text; a pair's value follows its last colon."""
+    pairs = F.when(F.col(text) == "", F.array().cast("array<string>")).otherwise(F.split(text, " ", -1))
+    value = lambda p: F.substring_index(p, ":", -1).cast("double").alias("value")
+    return F.transform(pairs, lambda p: F.struct(_cut_last(p, ":").alias("name"), value(p)))
 
 
 def vocabulary_index(names: DataFrame, name_col: str = "word") -> DataFrame:
@@ -169,22 +197,22 @@ def vocabulary_index(names: DataFrame, name_col: str = "word") -> DataFrame:
     )
 
 
-def feature_index(named: DataFrame, vocabulary: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def feature_index(named: DataFrame, vocabulary: DataFrame, id_col: str | list[str] = "doc_id") -> DataFrame:
     """Rewrite ``(name, value)`` pairs to ``(index, value)`` by the vocabulary: unknown
     names and zero values are dropped, repeated names are not merged, pairs are sorted
     by index.  Every input row survives, possibly with an empty list."""
-    keyed = named.select(F.monotonically_increasing_id().alias("_rk"), id_col, "features")
-    pairs = keyed.select("_rk", id_col, F.posexplode_outer("features").alias("_pos", "_p"))
+    keyed = named.select(F.monotonically_increasing_id().alias("_rk"), *_columns(id_col), "features")
+    pairs = keyed.select("_rk", *_columns(id_col), F.posexplode_outer("features").alias("_pos", "_p"))
     vocab = vocabulary.select(F.col("word").alias("_name"), F.col("index").alias("_index"))
     joined = lookup_join(pairs, vocab, F.col("_p.name") == F.col("_name"), "left")
     keep = F.col("_index").isNotNull() & (F.col("_p")["value"] != 0)
-    grouped = joined.groupBy("_rk", id_col).agg(
+    grouped = joined.groupBy("_rk", *_columns(id_col)).agg(
         F.array_sort(
             F.collect_list(F.when(keep, F.struct(F.col("_index").alias("index"), F.col("_pos").alias("pos"), F.col("_p")["value"].alias("value"))))
         ).alias("_s")
     )
     return grouped.select(
-        id_col,
+        *_columns(id_col),
         F.transform("_s", lambda s: F.struct(s["index"].alias("index"), s["value"].alias("value"))).alias("features"),
     )
 
@@ -195,14 +223,14 @@ def indexed_feature_text(features) -> F.Column:
     return F.array_join(F.transform(col, lambda s: F.concat(s["index"].cast("string"), F.lit(":"), double_text(s["value"]))), " ")
 
 
-def hashed_tfidf(df: DataFrame, text_col: str = "sentence", id_col: str = "doc_id", num_features: int = 20) -> DataFrame:
+def hashed_tfidf(df: DataFrame, text_col: str = "sentence", id_col: str | list[str] = "doc_id", num_features: int = 20) -> DataFrame:
     """Lower-case whitespace tokens hashed into ``num_features`` buckets of term
     counts, scaled by ``ln((N + 1) / (df + 1))``.  The smoothed IDF vector has one
     entry per bucket, so what reaches the driver is bounded by ``num_features``."""
-    toks = df.select(id_col, F.coalesce(lower_whitespace_tokens(text_col), F.array().cast("array<string>")).alias("_t"))
+    toks = df.select(*_columns(id_col), F.coalesce(lower_whitespace_tokens(text_col), F.array().cast("array<string>")).alias("_t"))
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="_t", outputCol="_tf", numFeatures=num_features),
         IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=0),
     ])
     model = pipeline.fit(toks)
-    return model.transform(toks).select(id_col, to_array("_tfidf").alias("features")), model
+    return model.transform(toks).select(*_columns(id_col), to_array("_tfidf").alias("features")), model

@@ -544,6 +544,12 @@ def als_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result
 
 
+def als_recommend_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten items with the highest predicted rating for every user, from the saved factors."""
+    _, _, path, _ = _als(spark, sf_dir)
+    return rec.recommend(ALSModel.load(path), 10)
+
+
 def als_holdout_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit on ~80% of valid ratings; RMSE on the rest that both factor sides know."""
     run = run_folder(spark, "als_holdout_rmse")

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from weft.functions.joins import lookup_join
 from weft.functions.text import split_on_space
+from weft.functions.vectors import to_array
 from weft.operators import segment as seg
 from weft.operators import table as tbl
+from weft.operators import text_model as txt
 from weft.operators import tokens as tok
 from weft.operators import weights as wts
 from weft.operators.clustering import lda, term_counts, topic_words
@@ -213,6 +215,15 @@ def word_vector_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _persisted(spark, joined, f"{run}/words")
 
 
+def word_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every word's ten nearest words by cosine similarity of their learned vectors."""
+    from pyspark.ml.feature import Word2VecModel
+
+    run = run_folder(spark, "word_similarity")
+    vectors = Word2VecModel.load(_fit_word2vec(spark, sf_dir, run)).getVectors()
+    return tok.similar_words(vectors.select("word", to_array("vector").alias("vector")), 10)
+
+
 # ---------------------------------------------------------------- segmentation
 def segment_docs(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "docs")
@@ -246,34 +257,66 @@ def doc_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", rank.alias("rank"), "word", "score").where("rank <= 10")
 
 
+def _segmented(spark: SparkSession, sf_dir: str, path: str) -> DataFrame:
+    """The documents with their words, written to ``path``."""
+    words = seg.segment(read_table(spark, sf_dir, "docs"), read_table(spark, sf_dir, "lexicon"), "sentence", "words")
+    return _persisted(spark, words.select("doc_id", "label", "words"), path)
+
+
 def text_to_libsvm(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Segment labelled documents, weight words by ``df x ln(floor(N/df))`` over all
     rows, number the vocabulary in code-point order and emit LIBSVM lines."""
     run = run_folder(spark, "text_to_libsvm")
+    segmented = _segmented(spark, sf_dir, f"{run}/segmented")
+    fitted = txt.fit_text_features(segmented, f"{run}/model")
+    write_line_folder(wts.idf_lines(fitted), f"{run}/idf_lines")
+    labelled = segmented.where("label is not null and words is not null")
+    rows = _persisted(spark, txt.text_features(labelled, fitted, ["doc_id", "label"]), f"{run}/features")
+    write_line_folder(txt.libsvm_lines(rows), f"{run}/libsvm")
+    return rows
+
+
+def text_to_libsvm_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """LIBSVM lines for training and testing, with words and weights learned from the
+    training side: four of five documents, drawn by their ids."""
+    run = run_folder(spark, "text_to_libsvm_split")
+    segmented = _segmented(spark, sf_dir, f"{run}/segmented")
+    side = F.when(tbl.seeded_uniform(SEED, "doc_id") < 0.8, "train").otherwise("test")
+    sided = segmented.withColumn("side", side)
+    fitted = txt.fit_text_features(sided.where("side = 'train'"), f"{run}/model")
+    labelled = sided.where("label is not null and words is not null")
+    rows = _persisted(spark, txt.text_features(labelled, fitted, ["doc_id", "side", "label"]), f"{run}/features")
+    for name in ("train", "test"):
+        write_line_folder(txt.libsvm_lines(rows.where(F.col("side") == name)), f"{run}/libsvm/{name}")
+    return rows
+
+
+def label_new_docs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Label the documents that have no label with a model learned from those that have one."""
+    run = run_folder(spark, "label_new_docs")
+    known = _segmented(spark, sf_dir, f"{run}/segmented").where("label is not null and words is not null")
+    txt.fit_word_bayes(known, f"{run}/model")
+    other = spark.newSession()  # knows nothing but what was saved
+    new = other.read.parquet(f"{run}/segmented").where("label is null and words is not null")
+    txt.word_bayes_labels(new, f"{run}/model", ["doc_id"]).write.parquet(f"{run}/labels")
+    return spark.read.parquet(f"{run}/labels")
+
+
+def features_from_stored_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Index features from the text files of earlier jobs, keeping the documents' other columns."""
+    run, columns = run_folder(spark, "features_from_stored_text"), ["doc_id", "label", "lang", "added_at"]
     docs = read_table(spark, sf_dir, "docs")
-    segmented = _persisted(
-        spark, seg.segment(docs, read_table(spark, sf_dir, "lexicon"), "sentence", "words")
-        .select("doc_id", "label", "words"), f"{run}/segmented"
-    )
-    counts = wts.idf_from_counts(wts.document_frequencies(segmented, F.col("words")), "floor")
-    idf = _persisted(spark, counts.select("word", "idf", (F.col("df") * F.col("idf")).alias("score")), f"{run}/idf")
+    idf = _persisted(spark, wts.idf_table(docs, "sentence"), f"{run}/idf")
     write_line_folder(wts.idf_lines(idf), f"{run}/idf_lines")
-    vocab = _persisted(spark, wts.vocabulary_index(idf.select("word")), f"{run}/vocabulary")
-    labelled = segmented.where(F.col("label").isNotNull() & F.col("words").isNotNull()).select(
-        F.monotonically_increasing_id().alias("_rk"), "doc_id", "label", F.array_distinct("words").alias("_w")
-    )
-    weights = idf.join(vocab, "word").select(F.col("word").alias("_word"), "index", "score")
-    pairs = labelled.select("_rk", "doc_id", "label", F.explode_outer("_w").alias("_word"))
-    joined = lookup_join(pairs, weights, "_word", "left")
-    keep = F.col("index").isNotNull() & (F.col("score") != 0)
-    rows = joined.groupBy("_rk", "doc_id", "label").agg(
-        F.array_sort(F.collect_list(F.when(keep, F.struct(F.col("index").cast("int").alias("index"), F.col("score").alias("value"))))).alias("features")
-    ).select("doc_id", "label", "features")
-    rows = _persisted(spark, rows, f"{run}/features")
-    lines = rows.select(
-        F.rtrim(F.concat_ws(" ", F.col("label").cast("string"), wts.indexed_feature_text("features"))).alias("value")
-    )
-    write_line_folder(lines, f"{run}/libsvm")
+    write_line_folder(idf, f"{run}/vocabulary_lines", "word")
+
+    idf = wts.parse_idf_lines(read_line_folder(spark, f"{run}/idf_lines"))
+    named = wts.word_tfidf(docs, idf, "sentence", id_col=columns)
+    named = _persisted(spark, named.select(*columns, wts.named_feature_text().alias("text")), f"{run}/named")
+    vocabulary = wts.vocabulary_index(read_line_folder(spark, f"{run}/vocabulary_lines"), "value")
+    named = named.select(*columns, wts.parse_named_features("text").alias("features"))
+    rows = _persisted(spark, wts.feature_index(named, vocabulary, columns), f"{run}/features")
+    write_line_folder(txt.libsvm_lines(rows.where("label is not null")), f"{run}/libsvm")
     return rows
 
 
