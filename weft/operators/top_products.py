@@ -105,8 +105,8 @@ def top_products(queries: DataFrame, items: DataFrame, k: int = 10, exclude_self
         blocks_to_see("length", F.coalesce("least", F.lit(float("-inf")))).alias("n"),
     ).where("n > 0")
     todo.write.parquet(f"{run}/queries")
-    todo = spark.read.parquet(f"{run}/queries")
-    blocks = todo.groupBy("part").agg(F.max("n").alias("n")).select("part", _second_to("n").alias("block"))
+    todo, asking = (spark.read.parquet(f"{run}/queries") for _ in range(2))  # one for each side of the cogroup
+    blocks = asking.groupBy("part").agg(F.max("n").alias("n")).select("part", _second_to("n").alias("block"))
     left = todo.select("part", "id", "vector", _second_to("n").alias("block"))
     right = sized.select("block", "id", "vector").join(blocks, "block")
 
