@@ -6,7 +6,7 @@ without out-edges is lost.  Parallel edges each count; self loops count both way
 
 Plan:
 
-* the link table ``(src, dst, share = multiplicity / outdeg)`` is built once,
+* the link table ``(src, dst, share = multiplicity / outdeg)`` is written once,
   partitioned by ``src`` and cached, so the per-round join against ranks (which come
   out of an aggregation partitioned by vertex id) does not shuffle the links again;
 * vertices without in-edges keep rank ``reset`` forever, so their contributions are
@@ -20,38 +20,30 @@ Plan:
   twice -- and every ``checkpoint_every`` rounds one job materializes them into a
   reliable checkpoint, which also cuts the lineage; convergence is tested on that
   round, so up to ``checkpoint_every - 1`` extra rounds may run, each only moving
-  the ranks closer to the fixed point.
+  the ranks closer to the fixed point;
+* changes soon shrink by nearly the same factor every round, so at every second
+  checkpoint the ranks jump ahead by the sum of the changes still to come; later rounds
+  correct what the jump got wrong, and only a round's own changes decide when to stop;
+* the rounds run in a session of their own, whose number of shuffle partitions follows
+  the number of links; the caller's settings stay as they are.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weft.session import checkpoint_root
+from weft.session import checkpoint_root, run_folder
 
 # Links per partition of the iterated link table.  Each round is one join and one
 # aggregation; on small graphs the per-task cost of many partitions dominates.
 LINKS_PER_PARTITION = 2_000_000
 
 
-@contextmanager
-def _shuffle_partitions(spark, n: int):
-    """Run the rounds with ``n`` shuffle partitions, restoring the setting after."""
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
-def _links(edges: DataFrame, parts: int) -> DataFrame:
+def _links(edges: DataFrame) -> DataFrame:
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     multi = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_m"))
     return multi.join(outdeg, "src").select(
@@ -83,6 +75,7 @@ def _iterate(links, parts, reset, tol, max_iter, rounds, checkpoint_every, keep)
     ranks = targets.withColumn("rank", F.lit(float(reset))).repartition(parts, "id").checkpoint(eager=True)
 
     limit = rounds if rounds is not None else max_iter
+    drift = None  # the last checkpoint's sum of changes, unless the ranks jumped since
     for i in count(1) if limit is None else range(1, limit + 1):
         flow = iterated.join(ranks, iterated["src"] == ranks["id"]).select(
             F.col("dst").alias("id"),
@@ -96,12 +89,18 @@ def _iterate(links, parts, reset, tol, max_iter, rounds, checkpoint_every, keep)
         if i % checkpoint_every == 0 or i == limit:
             updated = updated.checkpoint(eager=True)
             if rounds is None:
-                delta = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+                change = F.col("rank") - F.col("_old")
+                delta, total = updated.agg(F.max(F.abs(change)), F.sum(change)).first()
                 if delta is None or delta <= tol:
                     ranks = updated.select("id", "rank")
                     break
                 if i == limit:
                     raise RuntimeError(f"ranks still change by {delta} after {limit} rounds")
+                shrink = (total / drift) ** (1 / checkpoint_every) if drift and total / drift > 0 else None
+                drift = total
+                if shrink is not None and shrink < 0.99:
+                    ahead = F.lit(shrink / (1 - shrink))
+                    updated, drift = updated.withColumn("rank", F.col("rank") + change * ahead), None
         ranks = updated.select("id", "rank")
     return ranks, iterated, fixed
 
@@ -125,15 +124,16 @@ def pagerank(
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    keep = StorageLevel.MEMORY_AND_DISK
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = _links(edges.select("src", "dst"), configured).persist(keep)
-    parts = max(1, min(configured, -(-links.count() // LINKS_PER_PARTITION)))
-    with _shuffle_partitions(spark, parts):
-        ranks, iterated, fixed = _iterate(links, parts, reset, tol, max_iter, rounds, checkpoint_every, keep)
-    links.unpersist()
+    run = run_folder(spark, "pagerank-rounds")
+    _links(edges.select("src", "dst")).write.parquet(f"{run}/links")
+    own = spark.newSession()
+    links = own.read.parquet(f"{run}/links")
+    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-links.count() // LINKS_PER_PARTITION)))
+    own.conf.set("spark.sql.shuffle.partitions", str(parts))
+    ranks, iterated, fixed = _iterate(links, parts, reset, tol, max_iter, rounds, checkpoint_every, StorageLevel.MEMORY_AND_DISK)
+    ranks.unionByName(fixed.select("id", "rank")).write.parquet(f"{run}/ranks")
     iterated.unpersist()
-    result = ranks.unionByName(fixed.select("id", "rank"))
+    result = spark.read.parquet(f"{run}/ranks")
     if normalize:
         totals = result.agg(F.count(F.lit(1)).alias("_n"), F.sum("rank").alias("_s"))
         result = result.crossJoin(F.broadcast(totals)).select(
