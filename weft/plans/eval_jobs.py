@@ -60,5 +60,6 @@ def area_under_roc(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def area_under_roc_binned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    table, _ = _thresholds(spark, sf_dir, "area_under_roc_binned")
-    return ev.area_under_roc_binned(table, 1000)
+    scan = scan_scores(read_table(spark, sf_dir, "score_lines"))
+    scan.write_rejects(f"{run_folder(spark, 'area_under_roc_binned')}/rejected")
+    return ev.area_under_roc_binned(scan.rows, 1000)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from weft.functions.joins import lookup_join
 from weft.functions.text import split_on_space
 from weft.functions.vectors import to_array
+from weft.operators import new_words
 from weft.operators import segment as seg
 from weft.operators import table as tbl
 from weft.operators import text_model as txt
@@ -237,6 +238,19 @@ def segment_docs_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _persisted(spark, out.select("doc_id", "words"), f"{run_folder(spark, 'segment_docs_index')}/words")
 
 
+def find_new_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Likely words of the documents' unspaced text, and whether the dictionary, without its
+    names of people and places, has them.  The unknown ones are written as new entries."""
+    run = run_folder(spark, "find_new_words")
+    texts = read_table(spark, sf_dir, "docs").groupBy("doc_id").agg(F.min("sentence").alias("sentence"))
+    lexicon = read_table(spark, sf_dir, "lexicon").where("tag is null or tag not in ('nr', 'ns')")
+    known = lexicon.select(F.trim("word").alias("word"), F.lit(True).alias("known")).distinct()
+    words = new_words.find_words(texts, "sentence").join(known, "word", "left").withColumn("known", F.coalesce("known", F.lit(False)))
+    words = _persisted(spark, words, f"{run}/words")
+    words.where("not known").select("word", F.col("n").alias("freq"), F.lit(None).cast("string").alias("tag")).write.parquet(f"{run}/lexicon")
+    return words
+
+
 def doc_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most telling words of each document: frequent in it and rare elsewhere.
 
