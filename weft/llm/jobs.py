@@ -52,14 +52,15 @@ def score_severity(spark: SparkSession, folder: str) -> DataFrame:
 def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Repeat small sources, up to four times, until the mixture is even enough."""
     mixed, mixture = mixing.mix_sources(documents(spark, folder))
-    weight = F.coalesce(*[F.when(F.col("source").eqNullSafe(F.lit(s)), F.lit(w)) for s, w in mixture.weights.items()], F.lit(0.0))
-    return mixed.select("doc_id", "source", "n_chars", weight.alias("weight"), *mixed.columns[-3:])
+    weights = spark.createDataFrame(list(mixture.weights.items()), "name string, weight double")
+    weighted = mixed.join(weights, F.col("source").eqNullSafe(F.col("name")), "left")
+    return weighted.select("doc_id", "source", "n_chars", F.coalesce("weight", F.lit(0.0)).alias("weight"), *mixed.columns[-3:])
 
 
 def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in one of 256 shards."""
     shards = [f"shard-{i:03d}" for i in range(256)]
-    return sharding.place_documents(documents(spark, folder), shards).drop("text")
+    return sharding.place_documents(documents(spark, folder), shards)
 
 
 def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
