@@ -14,7 +14,6 @@ dealt out in blocks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -58,19 +57,23 @@ def adaptive_scan(queries: np.ndarray, vectors: np.ndarray, k: int, block: int =
     limit = np.partition(full, k - 1, axis=1)[:, k - 1]  # no query's k-th nearest is farther than this
     keep = full <= limit[:, None]
     found = [(*np.nonzero(keep), full[keep])]
+    slack = lambda used: (1 + caution / used**0.5) ** 2 if used < n_dims else 1 + 1e-9
     for at in range(first, len(vectors), 2048):
         part = vectors[at : at + 2048]
-        head = slice(0, block)
-        far = square(queries[:, head])[:, None] + square(part[:, head])[None, :] - 2 * queries[:, head] @ part[:, head].T
-        used = block
-        rows, columns = np.nonzero(far * (n_dims / used) <= limit[:, None] * (1 + caution / used**0.5) ** 2)
+        far, near, used = np.zeros((len(queries), len(part))), np.ones((len(queries), len(part)), dtype=bool), 0
+        # While many candidates are open, a product for all is faster than taking each pair.
+        while used < n_dims and near.mean() > 0.05:
+            a, b = queries[:, used : used + block], part[:, used : used + block]
+            far += square(a)[:, None] + square(b)[None, :] - 2 * a @ b.T
+            used = min(used + block, n_dims)
+            near &= far * (n_dims / used) <= limit[:, None] * slack(used)
+        rows, columns = np.nonzero(near)
         far = far[rows, columns]
         while used < n_dims and len(rows):
             more = slice(used, used + block)
             far = far + square(queries[rows, more] - part[columns, more])
             used = min(used + block, n_dims)
-            slack = (1 + caution / used**0.5) ** 2 if used < n_dims else 1 + 1e-9
-            near = far * (n_dims / used) <= limit[rows] * slack
+            near = far * (n_dims / used) <= limit[rows] * slack(used)
             rows, columns, far = rows[near], columns[near], far[near]
         found.append((rows, columns + at, far))
     rows, columns, far = (np.concatenate(x) for x in zip(*found))
@@ -80,6 +83,20 @@ def adaptive_scan(queries: np.ndarray, vectors: np.ndarray, k: int, block: int =
     return rows[nth < k], columns[nth < k]
 
 
+def lists_to_probe(vectors: np.ndarray, queries: np.ndarray, middle: np.ndarray, k: int, recall: float) -> int:
+    """In how many of its nearest lists a query must look to find ``recall`` of its neighbours.
+
+    ``vectors`` and ``queries`` are rows of the same sample, as indexed and as asked for.
+    """
+    half = (middle**2).sum(axis=1) / 2
+    lists = (half - vectors @ middle.T).argmin(axis=1)
+    place = np.argsort(np.argsort(half - queries @ middle.T, axis=1), axis=1)  # of each list for each query
+    far = (vectors**2).sum(axis=1) / 2 - queries @ vectors.T
+    near = np.argpartition(far, min(k, len(vectors) - 1), axis=1)[:, : k + 1]
+    needed = np.take_along_axis(place, lists[near], axis=1)
+    return int(np.quantile(needed, recall, method="higher")) + 1
+
+
 def usable(vector: str) -> Column:
     """Whether a vector has only finite components and is not zero."""
     fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -90,8 +107,8 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    n_lists: int = 64,
-    probe_share: float = 0.65,
+    list_rows: int = 1000,
+    recall: float = 0.96,
     sample: int = 20_000,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -104,8 +121,9 @@ def nearest_neighbours(
     null or non-finite component take no part, nor do rows with a null id.  Fewer than
     ``k`` candidates are all returned.
 
-    A query looks into ``probe_share`` of the lists.  The default finds over nine in ten of
-    the true neighbours even where vectors hardly cluster; clustered ones need far less.
+    There is a list for every ``list_rows`` different vectors, but no more than one for 20 in the
+    sample.  Queries look into as many lists as it takes to find the share ``recall`` of
+    the neighbours within the sample: few where vectors cluster, most where they hardly do.
     """
     read = lambda df: df.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where(
         usable("v") & F.col("id").isNotNull()
@@ -136,8 +154,9 @@ def nearest_neighbours(
         return np.column_stack([plain, rest]) @ turn
 
     fitted = lifted(chosen, True)
-    middle = centres(fitted, min(n_lists, len(fitted)))
+    middle = centres(fitted, max(1, min(groups.count() // list_rows, len(fitted) // 20)))
     half = (middle**2).sum(axis=1) / 2
+    n_probe = lists_to_probe(fitted, lifted(chosen[:500], False), middle, k, recall)
 
     def lists_of(indexed: bool, n: int):
         def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,7 +169,7 @@ def nearest_neighbours(
 
     distinct = asked.select(F.coalesce("q", -1 - F.col("query_id")).alias("id"), "v").dropDuplicates(["id"])
     index = stored(groups.select(F.col("g").alias("id"), "v").mapInPandas(lists_of(True, 1), "id long, list int"), "vector-lists")
-    looks = stored(distinct.mapInPandas(lists_of(False, ceil(len(middle) * probe_share)), "id long, list int"), "query-lists")
+    looks = stored(distinct.mapInPandas(lists_of(False, n_probe), "id long, list int"), "query-lists")
 
     blocks = index.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / LIST_BLOCK).cast("int").alias("list_blocks"))
     blocks = blocks.join(looks.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).cast("int").alias("query_blocks")), "list")
