@@ -43,18 +43,20 @@ def centres(vectors: np.ndarray, n: int, rounds: int = 12, seed: int = 5) -> np.
     return found
 
 
-def adaptive_scan(queries: np.ndarray, vectors: np.ndarray, k: int, block: int = 16, caution: float = 2.1) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs ``(query, vector)`` that hold each query's ``k`` nearest vectors.
+def adaptive_scan(
+    queries: np.ndarray, vectors: np.ndarray, k: int, bound: np.ndarray, block: int = 16, caution: float = 2.1
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs ``(query, vector)`` that hold each query's ``k`` nearest vectors within its ``bound``.
 
-    Both come rotated.  ``caution`` sets how sure the test must be to abandon a candidate.
+    Both come rotated; bounds are squared distances.  ``caution`` sets how sure the test must be to abandon a candidate.
     """
     n_dims, first = queries.shape[1], min(len(vectors), 4 * k)
     square = lambda a: np.einsum("ij,ij->i", a, a)
     full = square(queries)[:, None] + square(vectors[:first])[None, :] - 2 * queries @ vectors[:first].T
-    rows, columns = (x.ravel() for x in np.indices(full.shape))
     if len(vectors) <= first:
-        return rows, columns
-    limit = np.partition(full, k - 1, axis=1)[:, k - 1]  # no query's k-th nearest is farther than this
+        return np.nonzero(full <= bound[:, None])
+    # No query's k-th nearest is farther than this.
+    limit = np.minimum(bound, np.partition(full, k - 1, axis=1)[:, k - 1])
     keep = full <= limit[:, None]
     found = [(*np.nonzero(keep), full[keep])]
     slack = lambda used: (1 + caution / used**0.5) ** 2 if used < n_dims else 1 + 1e-9
@@ -156,20 +158,32 @@ def nearest_neighbours(
     fitted = lifted(chosen, True)
     middle = centres(fitted, max(1, min(groups.count() // list_rows, len(fitted) // 20)))
     half = (middle**2).sum(axis=1) / 2
+    sizes = (fitted**2).sum(axis=1)
+
+    def bounds(asked: np.ndarray) -> np.ndarray:
+        """Squared distances within which the sample alone holds enough neighbours."""
+        if len(fitted) <= k:
+            return np.full(len(asked), np.inf)
+        parts = [asked[at : at + 256] for at in range(0, len(asked), 256)]
+        nth = [np.partition((p**2).sum(axis=1)[:, None] + sizes - 2 * p @ fitted.T, k, axis=1)[:, k] for p in parts]
+        return np.concatenate(nth) + 1e-9 * lift
+
     n_probe = lists_to_probe(fitted, lifted(chosen[:500], False), middle, k, recall)
 
     def lists_of(indexed: bool, n: int):
         def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for f in frames:
                 if len(f):
-                    near = np.argpartition(half - lifted(f["v"], indexed) @ middle.T, min(n, len(half)) - 1, axis=1)[:, :n]
-                    yield pd.DataFrame({"id": np.repeat(f["id"].to_numpy(), near.shape[1]), "list": near.ravel()})
+                    places = lifted(f["v"], indexed)
+                    near = np.argpartition(half - places @ middle.T, min(n, len(half)) - 1, axis=1)[:, :n]
+                    found = pd.DataFrame({"id": np.repeat(f["id"].to_numpy(), near.shape[1]), "list": near.ravel()})
+                    yield found if indexed else found.assign(bound=np.repeat(bounds(places), near.shape[1]))
 
         return assign
 
     distinct = asked.select(F.coalesce("q", -1 - F.col("query_id")).alias("id"), "v").dropDuplicates(["id"])
     index = stored(groups.select(F.col("g").alias("id"), "v").mapInPandas(lists_of(True, 1), "id long, list int"), "vector-lists")
-    looks = stored(distinct.mapInPandas(lists_of(False, n_probe), "id long, list int"), "query-lists")
+    looks = stored(distinct.mapInPandas(lists_of(False, n_probe), "id long, list int, bound double"), "query-lists")
 
     blocks = index.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / LIST_BLOCK).cast("int").alias("list_blocks"))
     blocks = blocks.join(looks.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).cast("int").alias("query_blocks")), "list")
@@ -177,7 +191,7 @@ def nearest_neighbours(
     def dealt(entries: DataFrame, vectors: DataFrame, own: str, other: str) -> DataFrame:
         """Entries in one of their own blocks, beside each block of the other kind."""
         mine = F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own)
-        dealt = entries.join(F.broadcast(blocks), "list").select("id", "list", mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+        dealt = entries.join(F.broadcast(blocks), "list").select(*entries.columns, mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
         return dealt.join(vectors, "id")
 
     keys = ["list", "list_blocks", "query_blocks"]
@@ -188,7 +202,7 @@ def nearest_neighbours(
         if not len(x) or not len(q):
             return pd.DataFrame({"q": [], "g": [], "score": []})
         x = x.sort_values("id")
-        of, to = adaptive_scan(lifted(q["v"], False), lifted(x["v"], True), k + 1)
+        of, to = adaptive_scan(lifted(q["v"], False), lifted(x["v"], True), k + 1, q["bound"].to_numpy())
         score = np.einsum("ij,ij->i", np.stack(q["v"].to_numpy())[of], np.stack(x["v"].to_numpy())[to])
         return pd.DataFrame({"q": q["id"].to_numpy()[of], "g": x["id"].to_numpy()[to], "score": score})
 
