@@ -93,13 +93,15 @@ class TextEncoder:
         return out
 
 
-def task_encoder(definition: str) -> TextEncoder:
+def task_encoder(definition: str, max_words: int = 1_000_000) -> TextEncoder:
     """The Python worker's encoder, kept with the words it has learned for later tasks.
 
+    ``max_words`` bounds its memory; a million words take about 300 MB.
+
     Functions reach the workers by value, so their modules' globals last for one task
     only; a module of the worker's own holds what should last longer.
     """
     kept = sys.modules.setdefault("weft_task_encoders", ModuleType("weft_task_encoders")).__dict__
     if definition not in kept:
-        kept[definition] = TextEncoder(definition)
+        kept[definition] = TextEncoder(definition, max_words)
     return kept[definition]

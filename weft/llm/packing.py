@@ -114,7 +114,7 @@ def encode_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int)
     length and checksum, and its number among the task's pieces of that length."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = task_encoder(definition), TaskContext.get().partitionId(), [0] * (capacity + 1)
+        encoder, part, seen = task_encoder(definition, max_words=400_000), TaskContext.get().partitionId(), [0] * (capacity + 1)
         end = np.array([end_id], dtype="<u4").tobytes()
         names = [field.split()[0] for field in PIECES.split(", ")]
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
