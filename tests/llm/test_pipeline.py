@@ -75,3 +75,12 @@ def test_clustered_vectors_need_few_lists():
     assert neighbours.lists_to_probe(vectors, vectors[:200], middle, 10, 0.95) <= 3
     spread = rng.standard_normal((2000, 16))
     assert neighbours.lists_to_probe(spread, spread[:200], neighbours.centres(spread, 40), 10, 0.95) > 10
+
+
+def test_every_query_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((3000, 12)))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=15, list_rows=100, recall=0.3, sample=600)
+    counts = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n"), F.max("rank").alias("last")).collect()
+    assert len(counts) == 150 and {(r["n"], r["last"]) for r in counts} == {(15, 15)}

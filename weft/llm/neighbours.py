@@ -147,7 +147,8 @@ def nearest_neighbours(
     asked = stored(asked.join(groups.select("v", F.col("g").alias("q")), "v", "left"), "queries")
 
     longest = groups.agg(F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()[0]
-    chosen = groups.orderBy(F.xxhash64("g"), "g").limit(sample).select("v").toPandas()["v"]
+    chosen = groups.orderBy(F.xxhash64("g"), "g").limit(sample).select("g", "v").toPandas()
+    chosen, sample_ids = chosen["v"], chosen["g"].to_numpy()
     turn, lift = rotation(n_dims + 1), longest * (1 + 1e-9)
 
     def lifted(v: pd.Series, indexed: bool) -> np.ndarray:
@@ -158,15 +159,24 @@ def nearest_neighbours(
     fitted = lifted(chosen, True)
     middle = centres(fitted, max(1, min(groups.count() // list_rows, len(fitted) // 20)))
     half = (middle**2).sum(axis=1) / 2
-    sizes = (fitted**2).sum(axis=1)
-
-    def bounds(asked: np.ndarray) -> np.ndarray:
-        """Squared distances within which the sample alone holds enough neighbours."""
-        if len(fitted) <= k:
-            return np.full(len(asked), np.inf)
-        parts = [asked[at : at + 256] for at in range(0, len(asked), 256)]
-        nth = [np.partition((p**2).sum(axis=1)[:, None] + sizes - 2 * p @ fitted.T, k, axis=1)[:, k] for p in parts]
-        return np.concatenate(nth) + 1e-9 * lift
+    sizes, sample_vectors = (fitted**2).sum(axis=1), np.stack(chosen.to_numpy()).astype(float)
+
+    def in_sample(asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest of the sample, one more than needed, and the squared distance that they lie within."""
+        near, bound, n = [], [], min(k + 1, len(fitted))
+        for at in range(0, len(asked), 256):
+            part = asked[at : at + 256]
+            far = (part**2).sum(axis=1)[:, None] + sizes - 2 * part @ fitted.T
+            near.append(np.argpartition(far, n - 1, axis=1)[:, :n])
+            bound.append(np.take_along_axis(far, near[-1], axis=1).max(axis=1))
+        return np.concatenate(near), np.concatenate(bound) + 1e-9 * lift if n > k else np.full(len(asked), np.inf)
+
+    def search_sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            if len(f):
+                near, _ = in_sample(lifted(f["v"], False))
+                score = np.einsum("ij,ikj->ik", np.stack(f["v"].to_numpy()).astype(float), sample_vectors[near])
+                yield pd.DataFrame({"q": np.repeat(f["id"].to_numpy(), near.shape[1]), "g": sample_ids[near.ravel()], "score": score.ravel()})
 
     n_probe = lists_to_probe(fitted, lifted(chosen[:500], False), middle, k, recall)
 
@@ -177,7 +187,7 @@ def nearest_neighbours(
                     places = lifted(f["v"], indexed)
                     near = np.argpartition(half - places @ middle.T, min(n, len(half)) - 1, axis=1)[:, :n]
                     found = pd.DataFrame({"id": np.repeat(f["id"].to_numpy(), near.shape[1]), "list": near.ravel()})
-                    yield found if indexed else found.assign(bound=np.repeat(bounds(places), near.shape[1]))
+                    yield found if indexed else found.assign(bound=np.repeat(in_sample(places)[1], near.shape[1]))
 
         return assign
 
@@ -207,6 +217,9 @@ def nearest_neighbours(
         return pd.DataFrame({"q": q["id"].to_numpy()[of], "g": x["id"].to_numpy()[to], "score": score})
 
     found = left.cogroup(right).applyInPandas(search, "q long, g long, score double")
+    # The sample's nearest are there in any case, so no query ends up with fewer than it should have.
+    found = found.unionByName(distinct.mapInPandas(search_sample, "q long, g long, score double"))
+    found = found.groupBy("q", "g").agg(F.max("score").alias("score"))
     found = found.withColumn("r", F.rank().over(Window.partitionBy("q").orderBy(F.desc("score")))).where(F.col("r") <= k + 1)
     found = found.join(groups.select("g", "ids"), "g").select("q", "score", F.explode("ids").alias("vec_id"))
     best = Window.partitionBy("q").orderBy(F.desc("score"), "vec_id")
