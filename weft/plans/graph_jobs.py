@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weft.operators import pagerank as pr
+from weft.operators.suggestions import suggest_follows
 from weft.session import read_table, run_folder
 from weft.sources.lines import scan_edges, scan_vertices
 
@@ -55,3 +56,8 @@ def pagerank_named(spark: SparkSession, sf_dir: str) -> DataFrame:
     names = scan_vertices(read_table(spark, sf_dir, "vertex_lines"))
     names.write_rejects(f"{run}/rejected_vertices")
     return pr.named_ranks(ranks, names.rows)
+
+
+def follow_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten accounts that most of those one follows also follow."""
+    return suggest_follows(_edges(spark, sf_dir, run_folder(spark, "follow_suggestions")), 10)

@@ -19,8 +19,8 @@ from weft.operators import segment as seg
 from weft.operators import table as tbl
 from weft.operators import text_model as txt
 from weft.operators import tokens as tok
+from weft.operators import topics
 from weft.operators import weights as wts
-from weft.operators.clustering import lda, term_counts, topic_words
 from weft.operators.models import fit_cached
 from weft.session import read_table, run_folder
 from weft.sources.lines import lines_to_table as cut_lines
@@ -336,18 +336,14 @@ def features_from_stored_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- topics
 def lda_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Three EM-LDA topics over segmented documents' term counts."""
+    """Three topics over segmented documents' word counts; each document's mixture is written beside them."""
     run = run_folder(spark, "lda_topics")
-    docs = read_table(spark, sf_dir, "docs")
+    segmented = seg.segment(read_table(spark, sf_dir, "docs"), read_table(spark, sf_dir, "lexicon"), "sentence", "words")
     segmented = _persisted(
-        spark, seg.segment(docs, read_table(spark, sf_dir, "lexicon"), "sentence", "words")
-        .where(F.size("words") > 0).select(F.monotonically_increasing_id().alias("row"), "doc_id", "words"),
-        f"{run}/segmented",
+        spark, segmented.where(F.size("words") > 0).select(F.monotonically_increasing_id().alias("row"), "doc_id", "words"), f"{run}/segmented"
     )
-    vocab_size = segmented.select(F.explode("words")).distinct().count()
-    counted, cv_model = term_counts(segmented, "words", vocab_size)
-    model = fit_cached(lda(3, 20, SEED), counted.select("row", "doc_id", "features"))
-    model.write().save(f"{run}/model")
-    cv_model.write().save(f"{run}/vocabulary_model")
-    model.transform(counted).select("doc_id", "topicDistribution").write.parquet(f"{run}/mixtures")
-    return _persisted(spark, topic_words(spark, model, list(cv_model.vocabulary)), f"{run}/topics")
+    vectors, vocabulary = topics.count_vectors(segmented, run)
+    model = topics.fit_topics(vectors, f"{run}/model", 3, 20, SEED)
+    mixtures = topics.topic_mixtures(model, vectors).join(segmented.select("row", "doc_id"), "row")
+    mixtures.select("doc_id", "mixture").write.parquet(f"{run}/mixtures")
+    return _persisted(spark, topics.topic_words(spark, model, vocabulary), f"{run}/topics")
