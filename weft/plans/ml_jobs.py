@@ -560,3 +560,15 @@ def als_holdout_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = fit_cached(rec.als("user", "item", "rating", 10, 5, 0.01, SEED, "drop", _blocks(spark)), train)
     save_model(model, f"{run}/model")
     return rec.rmse(model.transform(test))
+
+
+def tune_recommender(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Errors of six rating models by cross-validation; the best is fitted on all ratings and saved."""
+    run = run_folder(spark, "tune_recommender")
+    _ratings(spark, sf_dir, run).write.parquet(f"{run}/ratings")
+    ratings = spark.read.parquet(f"{run}/ratings")
+    found = rec.cross_validate(ratings, [10, 20], [0.01, 0.1, 0.3], 3, _blocks(spark), SEED)
+    best = next(s for s in found if s["chosen"])
+    model = rec.als("user", "item", "rating", best["rank"], 5, best["penalty"], SEED, "nan", _blocks(spark))
+    save_model(fit_cached(model, ratings), f"{run}/model")
+    return spark.createDataFrame(found, "rank int, penalty double, n_test long, rmse double, chosen boolean")
