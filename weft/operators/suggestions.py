@@ -17,6 +17,7 @@ def suggest_follows(edges: DataFrame, k: int = 10) -> DataFrame:
 
     Work grows with the number of paths of two edges.  These are counted before they are shuffled,
     and the paths through one account, however many, are split over tasks by the follower's hash.
+    The edges to one account do meet in a join before that, where adaptive execution splits them.
     """
     spark, path = edges.sparkSession, run_folder(edges.sparkSession, "follows")
     known = edges.where("src != dst").select("src", "dst").distinct()
