@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from weft.operators import classification as clf
 from weft.operators import regression as reg
-from weft.operators.models import fit_cached, save_model, tree_nodes
+from weft.operators.models import dealt_for_trees, fit_cached, save_model, tree_nodes
 from weft.session import run_folder
 from weft.sources.libsvm import known_features, scan_libsvm, to_points
 
@@ -125,3 +125,13 @@ def test_lines_wider_than_the_model_are_scored(spark):
     points = to_points(rows, 3)
     for estimator in (clf.naive_bayes(1.0), clf.linear_svm(5, 0.01), clf.decision_tree("gini", 3, 32)):
         assert fit_cached(estimator, points).transform(points).count() == 3
+
+
+def test_wide_rows_are_dealt_out_for_trees(spark):
+    rows = [(float(i % 2), Vectors.sparse(1 << 20, [i], [1.0])) for i in range(70)]
+    points = spark.createDataFrame(rows, ["label", "features"]).coalesce(1)
+    dealt = dealt_for_trees(points)
+    assert dealt.rdd.getNumPartitions() == 3
+    assert sorted(r["features"].indices[0] for r in dealt.collect()) == list(range(70))
+    assert dealt_for_trees(points.limit(3)).rdd.getNumPartitions() == 1
+    assert dealt_for_trees(points.limit(0)).count() == 0

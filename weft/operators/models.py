@@ -8,14 +8,34 @@ tree of limited depth), never by the number of training rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 
+BINNED_BYTES = 1 << 27  # of binned features that a tree learner's task reads in one pass
+
+
+def dealt_for_trees(points: DataFrame, features_col: str = "features") -> DataFrame:
+    """``points`` in enough partitions for a tree learner.
+
+    Tree learners keep a number for every feature of every row, also those that sparse
+    vectors leave out, so a small file of wide rows becomes a large partition.
+    """
+    first = points.select(features_col).first()
+    if first is None:
+        return points
+    parts = math.ceil(points.count() * first[0].size * 4 / BINNED_BYTES)
+    return points.repartition(parts) if parts > points.rdd.getNumPartitions() else points
+
+
 def fit_cached(estimator, points: DataFrame):
     """Fit with the training points persisted for the estimator's many passes."""
+    if estimator.hasParam("maxBins"):
+        points = dealt_for_trees(points, estimator.getFeaturesCol())
     cached = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator.fit(cached)
