@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
+from weft.operators import suggestions
 from weft.operators.suggestions import suggest_follows
 from weft.plans import graph_jobs
 
@@ -42,3 +44,14 @@ def test_account_with_very_many_followers(spark):
 def test_given_graphs(spark, data_root, folder):
     edges = [tuple(r) for r in graph_jobs.graph_scan(spark, f"{data_root}/{folder}").collect()]
     assert sorted(map(tuple, graph_jobs.follow_suggestions(spark, f"{data_root}/{folder}").collect())) == plain(edges)
+
+
+@pytest.mark.parametrize("paths", [1, 50, 1 << 22])
+def test_paths_are_counted_in_bounded_batches(monkeypatch, paths):
+    monkeypatch.setattr(suggestions, "PATHS", paths)
+    draw = random.Random(paths)
+    edges = sorted({(a, b) for a, b in ((draw.randrange(-5, 40), draw.randrange(-5, 40)) for _ in range(300)) if a != b})
+    table = pd.DataFrame(edges, columns=["src", "dst"])
+    even = table[table["src"] % 2 == 0]
+    found = suggestions._best(even, table[table["src"].isin(even["dst"])], 3)
+    assert sorted(map(tuple, found.to_numpy().tolist())) == [r for r in plain(edges, 3) if r[0] % 2 == 0]

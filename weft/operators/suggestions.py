@@ -2,11 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.session import run_folder
 
+PART_EDGES = 500_000  # whose followers are served by one task
+PATHS = 1 << 22  # counted at once, unless one account has more
+
+
+def _best(first: pd.DataFrame, second: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best suggestions for each ``src`` of ``first``, which has all that they follow.
+
+    ``second`` has all edges of those followed.
+    """
+    first, second = first.sort_values("src"), second.sort_values("src")
+    names, code = np.unique(second["dst"].to_numpy(), return_inverse=True)
+    ids, owner = np.unique(first["src"].to_numpy(), return_inverse=True)
+    followed, width = first["dst"].to_numpy(), max(1, len(names))
+    start, stop = (np.searchsorted(second["src"].to_numpy(), followed, side) for side in ("left", "right"))
+    paths = stop - start
+
+    def keys(of: np.ndarray, to: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(names, to)
+        there = np.append(names, 0)[place] == to
+        return (of * width + place)[there & (place < len(names))]
+
+    excluded = np.concatenate([keys(owner, followed), keys(np.arange(len(ids)), ids)])
+    found, edges = [], np.searchsorted(owner, np.arange(len(ids) + 1))  # where each account's edges begin
+    before = np.append(0, paths.cumsum())[edges]
+    at = 0
+    while at < len(ids):
+        to = max(at + 1, int(np.searchsorted(before, before[at] + PATHS, "right")) - 1)
+        part = slice(edges[at], edges[to])
+        n = paths[part]
+        step = np.arange(n.sum()) + np.repeat(start[part] - (n.cumsum() - n), n)
+        pairs, common = np.unique(np.repeat(owner[part] * width, n) + code[step], return_counts=True)
+        new = ~np.isin(pairs, excluded[(excluded >= at * width) & (excluded < to * width)])
+        (of, suggestion), common = np.divmod(pairs[new], width), common[new]
+        order = np.lexsort((suggestion, -common, of))
+        of, suggestion, common = of[order], suggestion[order], common[order]
+        rank = np.arange(len(of)) - np.searchsorted(of, of) + 1
+        top = rank <= k
+        found.append(pd.DataFrame({"id": ids[of[top]], "rank": rank[top].astype("int32"), "suggestion": names[suggestion[top]], "common": common[top]}))
+        at = to
+    return pd.concat(found)
+
 
 def suggest_follows(edges: DataFrame, k: int = 10) -> DataFrame:
     """``id, rank`` (from 1), ``suggestion, common`` for edges ``src`` follows ``dst``.
@@ -15,24 +58,19 @@ def suggest_follows(edges: DataFrame, k: int = 10) -> DataFrame:
     suggestion; equal counts go to the smaller suggestion.  Nobody is suggested to themselves or
     to those who follow them already.  Loops and repeated edges count for nothing.
 
-    Work grows with the number of paths of two edges.  These are counted before they are shuffled,
-    and the paths through one account, however many, are split over tasks by the follower's hash.
-    The edges to one account do meet in a join before that, where adaptive execution splits them.
+    Work grows with the number of paths of two edges, but these are never shuffled: accounts are
+    dealt into parts, and each part gets the edges of all whom its accounts follow, once.  All
+    that one account follows, and whom those follow, must fit into a task.
     """
     spark, path = edges.sparkSession, run_folder(edges.sparkSession, "follows")
-    known = edges.where("src != dst").select("src", "dst").distinct()
-    known.write.parquet(path)
+    edges.where("src != dst").select(F.col("src").cast("long"), F.col("dst").cast("long")).distinct().write.parquet(path)
     known = spark.read.parquet(path)
+    parts = max(spark.sparkContext.defaultParallelism, known.count() // PART_EDGES)
+    first = known.withColumn("part", F.pmod(F.xxhash64("src"), F.lit(parts)))
+    second = first.select("part", F.col("dst").alias("src")).distinct().join(known, "src").select("part", "src", "dst")
+    second = second.toDF(*second.columns)  # columns of its own, as both sides come from one table
+
+    def best(first: pd.DataFrame, second: pd.DataFrame) -> pd.DataFrame:
+        return _best(first, second, k)
 
-    # An account's followers are dealt out in parts of a bounded size, each of which meets all it follows.
-    followers = known.groupBy("dst").agg(F.count(F.lit(1)).alias("n")).select(F.col("dst").alias("via"), F.expr("1 + n div 10000").alias("parts"))
-    first = known.select(F.col("src").alias("id"), F.col("dst").alias("via")).join(followers, "via")
-    first = first.select("id", "via", F.pmod(F.xxhash64("id"), "parts").alias("part"))
-    second = known.select(F.col("src").alias("via"), F.col("dst").alias("suggestion")).join(followers, "via")
-    second = second.select("via", "suggestion", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    paths = first.join(second, ["via", "part"]).where("id != suggestion")
-
-    common = paths.groupBy("id", "suggestion").agg(F.count(F.lit(1)).alias("common"))
-    new = common.join(known.select(F.col("src").alias("id"), F.col("dst").alias("suggestion")), ["id", "suggestion"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("common"), "suggestion"))
-    return new.withColumn("rank", rank).where(F.col("rank") <= k).select("id", "rank", "suggestion", "common")
+    return first.groupBy("part").cogroup(second.groupBy("part")).applyInPandas(best, "id long, rank int, suggestion long, common long")
