@@ -92,3 +92,11 @@ def test_alignment_equals_plain_one(spark, monkeypatch):
         assert sorted(map(tuple, found.collect())) == sorted((i % 70, *r) for i, r in enumerate(rows))
         assert {(r["a"], r["b"]): (r["n_docs"], r["best"]) for r in pairs.collect()} == links
     assert alignment.align_tokenizers(docs.limit(0), DEFINITION, MODEL)[0].count() == 0
+
+
+def test_more_texts_make_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "PART_BYTES", 100)
+    monkeypatch.setattr(alignment, "CHUNK_BYTES", 200)
+    docs = spark.createDataFrame([(i, f"some words of text {i} " * 12) for i in range(60)], "doc_id long, text string").coalesce(1)
+    found, _ = alignment.align_tokenizers(docs, DEFINITION, MODEL)
+    assert found.rdd.getNumPartitions() >= 30 and found.count() == 60

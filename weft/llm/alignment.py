@@ -33,6 +33,7 @@ from weft.llm.encoding import TextEncoder
 from weft.llm.stored import stored
 
 PART_BYTES, CHUNK_BYTES = 1 << 20, 1 << 23  # texts aligned at once, and counted together
+CHUNKS_PER_FILE = 4
 WIDE_GROUP = 4096
 MAX_WORDS = 300_000  # kept by each encoder
 FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
@@ -289,7 +290,9 @@ def align_tokenizers(docs: DataFrame, definition: str, model: bytes, id_col: str
             yield _chunk(index, rows, *map(np.concatenate, zip(*found)))
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    table = stored(texts.mapInArrow(chunks, CHUNK), "aligned-chunks")
+    table = stored(texts.mapInArrow(chunks, CHUNK), "aligned-chunks", CHUNKS_PER_FILE)
+    # Chunks are large rows: a task gets one or a few of them, however many there are.
+    parts = max(1, table.count())
 
     counts = table.select(F.inline(F.arrays_zip("pairs", "pair_docs"))).groupBy("pairs").agg(F.sum("pair_docs").alias("n"))
     counts = stored(counts, "pair-counts").withColumn("a", F.expr(f"pairs div {width}"))
@@ -299,7 +302,7 @@ def align_tokenizers(docs: DataFrame, definition: str, model: bytes, id_col: str
     # A pair's count, times two, plus one for a best one.
     each = table.select("chunk", F.posexplode("pairs").alias("at", "pairs"))
     value = (F.col("n") * 2 + F.col("best").cast("long")).alias("value")
-    looked = each.join(counts, "pairs").groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("at", value))).alias("found"))
+    looked = each.join(counts, "pairs").select("chunk", "at", value).repartition(parts, "chunk").groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("found"))
     looked = looked.select("chunk", F.col("found.value").alias("value"))
 
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,7 +321,7 @@ def align_tokenizers(docs: DataFrame, definition: str, model: bytes, id_col: str
                 columns = [get(c) for c in ("doc_id", *FIGURES)] + [pa.array(s) for s in sums] + [get("groups_sha256")]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", *FIGURES, "n_best", "count_sum", "groups_sha256"])
 
-    slim = table.drop("pairs", "pair_docs").join(looked, "chunk", "left")
+    slim = table.drop("pairs", "pair_docs").repartition(parts, "chunk").join(looked, "chunk", "left")
     schema = "doc_id long, " + ", ".join(f"{c} long" for c in [*FIGURES, "n_best", "count_sum"]) + ", groups_sha256 string"
     pairs = counts.select("a", F.expr(f"pairs % {width}").alias("b"), F.col("n").alias("n_docs"), "best")
     return slim.mapInArrow(figures, schema), pairs

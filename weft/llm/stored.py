@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from weft.session import run_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """``df`` written as Parquet below ``spark.checkpoint.dir`` and read back.
 
     The rows are computed once, and later steps survive lost executors because they
-    start from files instead of recomputing what came before.
+    start from files instead of recomputing what came before.  Very large rows need a limit of
+    ``rows_per_file``, as Parquet is written and read many rows at a time.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
