@@ -65,3 +65,11 @@ def test_ratings_of_unknown_items_leave_every_setting_alike(spark):
     ratings = spark.createDataFrame([(i, i, float(i % 5)) for i in range(30)], "user int, item int, rating float")
     found = recommendation.cross_validate(ratings, [2], [0.1, 0.3], blocks=2)
     assert [(s["n_test"], s["rmse"], s["chosen"]) for s in found] == [(0, None, False), (0, None, True)]
+
+
+def test_settings_fitted_at_once_have_the_same_errors(spark):
+    ratings = spark.range(400).selectExpr("int(id % 20) AS user", "int(id div 20) AS item", "float(1 + id % 5) AS rating").coalesce(1)
+    one, several = (recommendation.cross_validate(ratings, [2], [0.1, 0.3], 2, 1, parallelism=n) for n in (1, 2))
+    for a, b in zip(one, several, strict=True):
+        assert (a["penalty"], a["n_test"], a["chosen"]) == (b["penalty"], 400, b["chosen"])
+        assert a["rmse"] == pytest.approx(b["rmse"])
