@@ -7,21 +7,18 @@ checkpoint location) and returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.functions.joins import lookup_join
 from weft.functions.text import split_on_space
-from weft.functions.vectors import to_array
 from weft.operators import new_words
 from weft.operators import segment as seg
 from weft.operators import table as tbl
 from weft.operators import text_model as txt
 from weft.operators import tokens as tok
-from weft.operators import topics
+from weft.operators import topics, word_vectors
 from weft.operators import weights as wts
-from weft.operators.models import fit_cached
 from weft.session import read_table, run_folder
 from weft.sources.lines import lines_to_table as cut_lines
 from weft.sources.lines import table_to_lines as join_columns
@@ -176,53 +173,30 @@ def hashed_tfidf(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- word vectors
-def _fit_word2vec(spark: SparkSession, sf_dir: str, run: str, partitions: int = 8):
+def _fit_word_vectors(spark: SparkSession, sf_dir: str, run: str) -> str:
     docs = read_table(spark, sf_dir, "docs")
     sentences = docs.where(F.col("sentence").isNotNull()).select(split_on_space("sentence").alias("words"))
-    w2v = Word2Vec(vectorSize=200, windowSize=5, maxIter=100, minCount=5, maxSentenceLength=20, seed=SEED,
-                   numPartitions=partitions, inputCol="words", outputCol="vector")
-    model = fit_cached(w2v, sentences)
-    path = f"{run}/model"
-    model.write().save(path)
-    return path
+    return word_vectors.fit_word_vectors(sentences, f"{run}/model", size=200, window=5, iterations=100, min_count=5, sentence_length=20, seed=SEED)
 
 
 def word2vec_train(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn 200-dimensional vectors for words seen at least 5 times."""
-    from pyspark.ml.feature import Word2VecModel
-
-    path = _fit_word2vec(spark, sf_dir, run_folder(spark, "word2vec_train"))
-    vectors = Word2VecModel.load(path).getVectors()
-    return vectors.select("word", _vector_floats("vector").alias("vector"))
-
-
-def _vector_floats(col: str):
-    from pyspark.ml.functions import vector_to_array
-
-    return vector_to_array(F.col(col), "float32")
+    return word_vectors.read_word_vectors(spark, _fit_word_vectors(spark, sf_dir, run_folder(spark, "word2vec_train")))
 
 
 def word_vector_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attach each counted word's learned vector (null when unknown)."""
-    from pyspark.ml.feature import Word2VecModel
-
     run = run_folder(spark, "word_vector_lookup")
-    path = _fit_word2vec(spark, sf_dir, run)
-    vectors = Word2VecModel.load(path).getVectors().select(
-        F.col("word").alias("_w"), _vector_floats("vector").alias("vector")
-    )
+    vectors = word_vectors.read_word_vectors(spark, _fit_word_vectors(spark, sf_dir, run))
     counts = tok.word_count(read_table(spark, sf_dir, "docs"), "sentence")
-    joined = counts.join(vectors, counts["word"] == vectors["_w"], "left").select("word", "n", "vector")
-    return _persisted(spark, joined, f"{run}/words")
+    return _persisted(spark, counts.join(vectors, "word", "left").select("word", "n", "vector"), f"{run}/words")
 
 
 def word_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every word's ten nearest words by cosine similarity of their learned vectors."""
-    from pyspark.ml.feature import Word2VecModel
-
     run = run_folder(spark, "word_similarity")
-    vectors = Word2VecModel.load(_fit_word2vec(spark, sf_dir, run)).getVectors()
-    return tok.similar_words(vectors.select("word", to_array("vector").alias("vector")), 10)
+    vectors = word_vectors.read_word_vectors(spark, _fit_word_vectors(spark, sf_dir, run))
+    return tok.similar_words(vectors.select("word", F.col("vector").cast("array<double>").alias("vector")), 10)
 
 
 # ---------------------------------------------------------------- segmentation
