@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from weft.operators.word_vectors import fit_word_vectors, neighbour_shares, read_word_vectors
+from weft.operators.word_vectors import GROUP, fit_word_vectors, neighbour_shares, packed_pairs, read_word_vectors
 
 
 def test_neighbours_count_by_distance(spark):
@@ -18,6 +18,19 @@ def test_neighbours_count_by_distance(spark):
     assert neighbour_shares(tenfold, 2).count() == neighbour_shares(sentences, 2).count()
 
 
+def test_few_rows_hold_every_pair(spark):
+    random = np.random.default_rng(2)
+    sentences = spark.createDataFrame([(row,) for row in random.integers(0, 3 * GROUP, (200, 20)).tolist()], "ids array<int>")
+    shares = neighbour_shares(sentences, 5).persist()
+    rows, found = packed_pairs(shares, 2000).collect(), []
+    for r in rows:
+        near, word, neighbour = (np.frombuffer(r[c], "int32") for c in ("near", "word", "neighbour"))
+        assert len(word) <= 2000 and max(word) < GROUP
+        found += zip((r["first"] + word).tolist(), near[neighbour].tolist(), np.frombuffer(r["share"], "float32").tolist())
+    assert sorted(found) == sorted((r["id"], r["other"], r["share"]) for r in shares.collect())
+    assert 3 < len(rows) <= 3 + len(found) / 2000  # so an iteration handles few rows
+
+
 def test_words_of_like_company_have_like_vectors(spark, tmp_path):
     random = np.random.default_rng(1)
     words = [["red", "green", "blue", "white"], ["one", "two", "three", "four"]]

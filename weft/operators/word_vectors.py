@@ -6,6 +6,8 @@ different pairs instead of over the text again: a pair costs the same however of
 
 A word has a vector as a centre and one as a neighbour.  Each task works out the gradients
 of its pairs; Spark's driver holds the two vectors of every word, as ``pyspark.ml`` does.
+Words are numbered by falling frequency and taken in groups: words of like frequency share
+many neighbours, so one matrix product for a group is faster than a product for each pair.
 """
 
 from __future__ import annotations
@@ -19,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.functions.joins import lookup_join
+from weft.functions.ranking import global_row_number
 from weft.operators.tokens import count_words
-from weft.operators.weights import vocabulary_index
 
 NEGATIVES = 5  # weight of the random neighbours that a word is told from, for one real neighbour
 DRAWN = 1000  # words drawn as random neighbours in each iteration
-IN_CACHE = 500  # vectors of neighbours looked at together, so few that they stay in a core's cache
+GROUP = 32  # words, by their numbers, whose pairs are worked out together
+PAIRS = 1 << 16  # of a group that are worked out together
 STEP = 0.02  # size of the first step; later ones shrink evenly
 
 
@@ -51,36 +54,47 @@ def neighbour_shares(sentences: DataFrame, window: int) -> DataFrame:
     pairs = pairs.agg((F.sum("p.n") / window).alias("n"))
     both = F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other")), F.struct(F.col("b").alias("id"), F.col("a").alias("other")))
     pairs = pairs.select(F.explode(both).alias("p"), "n").select("p.id", "p.other", "n")
-    # Each iteration has as many tasks as there are files, so there must be some for every core.
-    pairs = pairs.repartition(4 * sentences.sparkSession.sparkContext.defaultParallelism, "id")
     return pairs.withColumn("share", (F.col("n") / F.sum("n").over(Window.partitionBy("id"))).cast("float"))
 
 
+def packed_pairs(shares: DataFrame, most: int = PAIRS) -> DataFrame:
+    """One row for up to ``most`` pairs of a group, as bytes, so that no iteration handles pairs one by one.
+
+    ``near`` are their different neighbours; a pair has a place for its word in the group and one for its neighbour in ``near``.
+    """
+
+    def pack(pairs: pa.Table) -> pa.Table:
+        ids, others, share = (pairs.column(c).to_numpy() for c in ("id", "other", "share"))
+        near, column = np.unique(others, return_inverse=True)
+        first = ids[0] // GROUP * GROUP
+        arrays = {"near": near, "word": ids - first, "neighbour": column.astype("int32"), "share": share}
+        return pa.table({"first": pa.array([first], "int32"), **{k: [v.tobytes()] for k, v in arrays.items()}})
+
+    group = F.expr(f"id div {GROUP}").alias("group")
+    place = F.row_number().over(Window.partitionBy("group").orderBy("other", "id"))
+    parts = shares.select(group, "id", "other", "share").withColumn("part", F.floor((place - 1) / most))
+    return parts.groupBy("group", "part").applyInArrow(pack, "first int, near binary, word binary, neighbour binary, share binary")
+
+
 def _gradients(state: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function from batches of pairs, sorted by ``id``, to the gradients of their words' two vectors."""
+    """A function from packed pairs to the gradients of both vectors of their group's words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres, neighbours, drawn = state.value
         sides = [(centres, neighbours, neighbours[drawn]), (neighbours, centres, centres[drawn])]
-        room = np.empty((IN_CACHE, centres.shape[1]), "float32")
         for batch in batches:
-            ids, others, share = (batch.column(i).to_numpy() for i in range(3))
-            if not len(ids):
-                continue
-            starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-            ends = np.r_[starts[1:], len(ids)]
-            words = ids[starts]
-            weight = NEGATIVES / len(drawn) * np.add.reduceat(share, starts)[:, None]
-            out = np.empty((2, len(words), centres.shape[1]), "float32")
-            for side, (own, other, random) in enumerate(sides):
-                own = own[words]
-                out[side] = -weight * (_sigmoid(own @ random.T) @ random)
-                for k, (start, end) in enumerate(zip(starts, ends)):
-                    for i in range(start, end, IN_CACHE):
-                        j = min(i + IN_CACHE, end)
-                        near = other.take(others[i:j], 0, out=room[: j - i], mode="clip")
-                        out[side, k] += (share[i:j] * _sigmoid(-(near @ own[k]))) @ near
-            yield pa.RecordBatch.from_pydict({"words": [words.astype("int32").tobytes()], "gradients": [out.tobytes()]})
+            for i, first in enumerate(batch.column(0).to_pylist()):
+                near, word, neighbour = (np.frombuffer(batch.column(c)[i].as_buffer(), "int32") for c in (1, 2, 3))
+                share = np.frombuffer(batch.column(4)[i].as_buffer(), "float32")
+                out = []
+                for own, other, random in sides:
+                    own, other = own[first : first + GROUP], other[near]
+                    products = own @ other.T
+                    pulls = np.zeros_like(products)
+                    pulls[word, neighbour] = share * _sigmoid(-products[word, neighbour])
+                    weight = NEGATIVES / len(drawn) * np.bincount(word, share, len(own)).astype("float32")[:, None]
+                    out.append(pulls @ other - weight * (_sigmoid(own @ random.T) @ random))
+                yield pa.RecordBatch.from_pydict({"first": pa.array([first], "int32"), "gradients": [np.stack(out).tobytes()]})
 
     return run
 
@@ -97,13 +111,19 @@ def fit_word_vectors(
     ``(word, vector)`` below ``path``, which is returned."""
     spark = rows.sparkSession
     frequent = count_words(rows, words_col).where(F.col("n") >= min_count)
-    vocabulary_index(frequent).select("word", (F.col("index") - 1).cast("int").alias("id")).write.parquet(f"{path}/vocabulary")
+    frequent = frequent.select("word", F.struct(-F.col("n"), "word").alias("place"))
+    global_row_number(frequent, "place").select("word", F.col("id").cast("int").alias("id")).write.parquet(f"{path}/vocabulary")
     vocabulary = spark.read.parquet(f"{path}/vocabulary")
     n_words = vocabulary.count()
     if not n_words:
         raise ValueError(f"no word occurs {min_count} times")
     neighbour_shares(_numbered_sentences(rows, vocabulary, words_col, sentence_length), window).write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
+    # Rows are dealt out so that all tasks have rare and frequent words.  Parquet is read many
+    # rows at a time, so a file gets only a few of these large ones.
+    dealt = packed_pairs(pairs).repartition(4 * spark.sparkContext.defaultParallelism)
+    dealt.write.option("maxRecordsPerFile", 32).parquet(f"{path}/packed")
+    packed = spark.read.parquet(f"{path}/packed")
 
     near = np.zeros(n_words)
     for row in pairs.groupBy("id").agg(F.sum("n").alias("n")).toLocalIterator():
@@ -115,9 +135,8 @@ def fit_word_vectors(
         drawn = random.choice(n_words, DRAWN, p=near / near.sum())
         state = spark.sparkContext.broadcast((vectors[0], vectors[1], drawn))
         gradient = np.zeros_like(vectors)
-        for row in pairs.select("id", "other", "share").mapInArrow(_gradients(state), "words binary, gradients binary").collect():
-            words = np.frombuffer(row["words"], "int32")
-            gradient[:, words] += np.frombuffer(row["gradients"], "float32").reshape(2, len(words), size)
+        for row in packed.mapInArrow(_gradients(state), "first int, gradients binary").toArrow().to_pylist():
+            gradient[:, row["first"] : row["first"] + GROUP] += np.frombuffer(row["gradients"], "float32").reshape(2, -1, size)
         state.destroy()
         # Adam: steps of like size for frequent and rare words
         mean += 0.1 * (gradient - mean)
