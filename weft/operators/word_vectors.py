@@ -112,7 +112,8 @@ def fit_word_vectors(
     spark = rows.sparkSession
     frequent = count_words(rows, words_col).where(F.col("n") >= min_count)
     frequent = frequent.select("word", F.struct(-F.col("n"), "word").alias("place"))
-    global_row_number(frequent, "place").select("word", F.col("id").cast("int").alias("id")).write.parquet(f"{path}/vocabulary")
+    numbered = global_row_number(global_row_number(frequent, "place"), "word", "index")
+    numbered.select("word", F.col("id").cast("int").alias("id"), "index").write.parquet(f"{path}/vocabulary")
     vocabulary = spark.read.parquet(f"{path}/vocabulary")
     n_words = vocabulary.count()
     if not n_words:
@@ -128,11 +129,16 @@ def fit_word_vectors(
     near = np.zeros(n_words)
     for row in pairs.groupBy("id").agg(F.sum("n").alias("n")).toLocalIterator():
         near[row["id"]] = row["n"]
+    # Random numbers go to the words in code-point order, so they do not depend on frequencies.
+    numbers = vocabulary.select("id", "index").toArrow()
+    place = np.empty(n_words, int)
+    place[numbers["index"].to_numpy()] = numbers["id"].to_numpy()
     random = np.random.default_rng(seed)
-    vectors = ((random.random((2, n_words, size), "float32") - 0.5) / size).astype("float32")
+    vectors = np.empty((2, n_words, size), "float32")
+    vectors[:, place] = (random.random(vectors.shape, "float32") - 0.5) / size
     mean, square = np.zeros_like(vectors), np.zeros_like(vectors)
     for i in range(iterations if near.any() else 0):
-        drawn = random.choice(n_words, DRAWN, p=near / near.sum())
+        drawn = place[random.choice(n_words, DRAWN, p=near[place] / near.sum())]
         state = spark.sparkContext.broadcast((vectors[0], vectors[1], drawn))
         gradient = np.zeros_like(vectors)
         for row in packed.mapInArrow(_gradients(state), "first int, gradients binary").toArrow().to_pylist():
