@@ -6,9 +6,9 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.ml.clustering import DistributedLDAModel
+from pyspark.ml.clustering import LDA, DistributedLDAModel
 
-from weft.operators import topics
+from weft.operators import topic_fitting, topics
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +54,19 @@ def test_mixtures_belong_to_their_documents(spark, fitted):
     for row, mixture in found.items():
         assert sum(mixture) == pytest.approx(1)
         assert (mixture[sport] > 0.5) == ("sun" not in texts[row] and texts[row][1] in ("goal", "team", "match", "ball", "coach"))
+
+
+def test_fit_equals_sparks_own(spark, fitted, tmp_path, monkeypatch):
+    """Also when documents and words are parted."""
+    _, vectors, _, _ = fitted
+    LDA(k=2, maxIter=5, optimizer="em", seed=topics.SEED).fit(vectors).write().save(f"{tmp_path}/spark")
+    monkeypatch.setattr(topic_fitting, "BLOCK", 1000)
+    monkeypatch.setattr(topic_fitting, "RANGE", 15)
+    topics.fit_topics(vectors, f"{tmp_path}/own", 2, 5)
+    for table in ("topicCounts", "tokenCounts", "globalTopicTotals"):
+        expected, found = (
+            sorted([x for v in row for x in (v.toArray().tolist() if hasattr(v, "toArray") else [v])] for row in rows)
+            for rows in (spark.read.parquet(f"{tmp_path}/{side}/oldModel/data/{table}").collect() for side in ("spark", "own"))
+        )
+        assert len(expected) == len(found) > 0
+        assert all(a == pytest.approx(b, rel=1e-6) for a, b in zip(found, expected))

@@ -9,11 +9,13 @@ the saved model keeps of that graph, instead of asking the model for one matrix
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.joins import lookup_join
-from weft.functions.vectors import sparse_vector, to_array
+from weft.functions.vectors import dense_vector, sparse_vector, to_array
+from weft.operators.topic_fitting import topic_counts
 from weft.operators.weights import vocabulary_index
 
 SEED = 42
@@ -41,9 +43,29 @@ def fit_topics(vectors: DataFrame, path: str, k: int = 3, max_iter: int = 20, se
     """Fit ``k`` topics with default priors on ``features`` and save the model to ``path``.
 
     ``vectors`` must be a Parquet table as read, because the model knows documents only by
-    their place in it; :func:`topic_mixtures` takes the same table.
+    their place in it; :func:`topic_mixtures` takes the same table.  The model is one that Spark
+    can load: its settings are those that Spark saves, beside it, for a first document alone.
     """
-    LDA(k=k, maxIter=max_iter, optimizer="em", seed=seed).fit(vectors).write().save(path)
+    spark, settings = vectors.sparkSession, f"{path}-settings"
+    first = LDA(k=k, maxIter=1, optimizer="em", seed=seed).fit(vectors.limit(1))
+    first.set(first.maxIter, max_iter)
+    first.write().save(settings)
+    for part in ("metadata", "oldModel/metadata"):
+        spark.read.text(f"{settings}/{part}").coalesce(1).write.text(f"{path}/{part}")
+
+    vector = F.unwrap_udt("features")
+    indices = F.coalesce(vector["indices"], F.transform(vector["values"], lambda _, i: i))
+    documents = vectors.select(F.monotonically_increasing_id().alias("id"), indices.alias("indices"), vector["values"].alias("values"))
+    data, n_words = f"{path}/oldModel/data", vectors.first()["features"].size
+    counts = topic_counts(documents, k, max_iter, seed, n_words)
+    counts = counts.select("id", dense_vector("counts").alias("topicWeights"))
+    MLUtils.convertVectorColumnsFromML(counts, "topicWeights").write.parquet(f"{data}/topicCounts")
+    totals = _vertices(spark, path).where("id < 0").agg(F.array(*[F.sum(F.col("n")[t]) for t in range(k)]).alias("n"))
+    totals = totals.select(dense_vector("n").alias("globalTopicTotals"))
+    MLUtils.convertVectorColumnsFromML(totals, "globalTopicTotals").write.parquet(f"{data}/globalTopicTotals")
+    tokens = documents.select("id", F.inline(F.arrays_zip("indices", "values"))).where("values != 0")
+    tokens = tokens.select(F.col("id").alias("srcId"), (-1 - F.col("indices").cast("long")).alias("dstId"), F.col("values").alias("tokenCounts"))
+    tokens.write.parquet(f"{data}/tokenCounts")
     return path
 
 
