find_new_words: cut one string per character instead of all lengths

Symptom: counting strings spilled to disk when a task's share of the text did not fit its memory.
Evidence: on 112,200 documents with a 1.2 GB heap, four tasks at once spilled 163 MB to disk. Each character gave four strings with both neighbours, 10.9 million rows to group, and all of these were sorted again for the entropies. Few tasks did this, as they were sized by the much smaller text.
Fix: cut only the longest string at each character. Shorter strings are counted from the longer ones that begin with them, one length at a time, which also gives the entropy of what follows. Tasks are sized by characters.
Effect: at 1 GB of input CPU 1158 -> 504 s, shuffle 5.56 -> 1.62 GB, spill 1.62 -> 0.00 GB, read 2.67 -> 1.97 GB, longest task 41 -> 4 s, peak JVM execution memory of a task 894 -> 201 MB; at 6 GB of input CPU 5211 -> 1487 s, shuffle 27.83 -> 8.81 GB, spill 9.48 -> 0.00 GB, read 12.57 -> 9.69 GB, longest task 234 -> 12 s, peak JVM execution memory of a task 3003 -> 671 MB; with hot keys, at 1 GB of input CPU 1106 -> 601 s, shuffle 5.56 -> 1.62 GB, spill 1.62 -> 0.00 GB, read 2.67 -> 1.97 GB, longest task 37 -> 4 s, peak JVM execution memory of a task 894 -> 201 MB.

@@ -9,17 +9,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weft.functions.joins import lookup_join
 from weft.session import run_folder
 
 RUN = "[一-鿿]+"
-EDGE = ""  # what stands beside a string at the end of its run
+EDGE = " "  # what stands beside a string at the end of its run
+TASK_CHARACTERS = 1_000_000  # whose strings are counted by one task
 
 
-def _entropy(rows: DataFrame, side: str) -> DataFrame:
-    """Entropy of the characters on one side of each word, by partial sums."""
-    counts = rows.groupBy("word", side).agg(F.sum("n").alias("n"))
-    share = lambda: F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
-    return counts.groupBy("word").agg(share().alias(f"{side}_entropy"))
+def _entropy() -> Column:
+    """Entropy over a group's rows, each seen ``n`` times, by partial sums."""
+    return F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
+
+
+def _count_strings(runs: DataFrame, longest: int, path: str) -> DataFrame:
+    """``(length, string, n, after_entropy)`` of all strings of up to ``longest`` characters.
+
+    A string's count is the sum over the strings that are one character longer and begin with it,
+    and these also give the entropy of what follows it.  So only the longest are cut from the
+    text, one at each character, and each length is counted on its own.
+    """
+    spark = runs.sparkSession
+    # A run takes far less room than the strings cut from it, so tasks are sized by characters.
+    characters = runs.agg(F.sum(F.length("run"))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, characters // TASK_CHARACTERS)
+    framed = F.concat(F.lit(EDGE), "run", F.lit(EDGE * (longest - 1))).alias("framed")
+    at = runs.repartition(tasks, "run").select(framed, "times", F.explode(F.sequence(F.lit(1), F.length("run") + 1)).alias("at"))
+    cut = at.select(F.substring("framed", F.col("at"), F.lit(longest)).alias("string"), "times")
+    cut.groupBy("string").agg(F.sum("times").alias("n")).write.parquet(f"{path}/length={longest}")
+    for length in range(longest - 1, 0, -1):
+        longer = spark.read.parquet(f"{path}/length={length + 1}").withColumn("string", F.left("string", F.lit(length)))
+        counts = longer.groupBy("string").agg(F.sum("n").alias("n"), _entropy().alias("after_entropy"))
+        counts.write.parquet(f"{path}/length={length}")
+    return spark.read.schema("string string, n long, after_entropy double, length int").parquet(path)
 
 
 def find_words(texts: DataFrame, text_col: str, max_len: int = 4, min_count: int = 5, min_cohesion: float = 3.0, min_freedom: float = 1.0) -> DataFrame:
@@ -32,28 +54,22 @@ def find_words(texts: DataFrame, text_col: str, max_len: int = 4, min_count: int
     spark, path = texts.sparkSession, run_folder(texts.sparkSession, "strings")
     runs = texts.select(F.explode(F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(RUN), F.lit(0))).alias("run"))
     # Runs that repeat are cut up once.
-    runs = runs.groupBy("run").agg(F.count(F.lit(1)).alias("times"))
-    at = runs.select("run", "times", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("at"))
-    cut = lambda start, length: F.substring("run", start, length)
-    pieces = at.select("run", "times", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(max_len), F.length("run") - F.col("at") + 1))).alias("length"))
-    before: Column = F.when(F.col("at") > 1, cut(F.col("at") - 1, F.lit(1))).otherwise(EDGE)
-    pieces = pieces.select(
-        cut(F.col("at"), F.col("length")).alias("word"), before.alias("before"), cut(F.col("at") + F.col("length"), F.lit(1)).alias("after"), "times"
-    )
-    pieces.groupBy("word", "before", "after").agg(F.sum("times").alias("n")).write.parquet(path)
-    strings = spark.read.parquet(path)
-    counts = strings.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    counts.write.parquet(f"{path}-counts")  # parts of a frequent string are at least as frequent
+    runs.groupBy("run").agg(F.count(F.lit(1)).alias("times")).write.parquet(f"{path}-runs")
+    strings = _count_strings(spark.read.parquet(f"{path}-runs"), max_len + 1, path)
+    inner = strings.where((F.col("length") <= max_len) & ~F.contains("string", F.lit(EDGE))).withColumnRenamed("string", "word")
+    total = inner.where("length = 1").agg(F.sum("n").alias("total"))
+    inner.where(F.col("n") >= min_count).write.parquet(f"{path}-counts")  # parts of a frequent string are at least as frequent
     counts = spark.read.parquet(f"{path}-counts")
-    total = strings.where(F.length("word") == 1).agg(F.sum("n").alias("total"))
 
-    words = counts.where(F.length("word") > 1)
-    parts = words.select("word", "n", F.explode(F.sequence(F.lit(1), F.length("word") - 1)).alias("cut"))
-    parts = parts.select("word", "n", F.left("word", F.col("cut")).alias("a"), F.substring("word", F.col("cut") + 1, F.length("word")).alias("b"))
+    words = counts.where((F.length("word") > 1) & (F.col("after_entropy") >= min_freedom))
+    parts = words.select("word", "n", "after_entropy", F.explode(F.sequence(F.lit(1), F.length("word") - 1)).alias("cut"))
+    parts = parts.select("*", F.left("word", F.col("cut")).alias("a"), F.substring("word", F.col("cut") + 1, F.length("word")).alias("b"))
     for side in "ab":
         parts = parts.join(counts.select(F.col("word").alias(side), F.col("n").alias(f"n_{side}")), side)
     cohesion = F.log(F.col("n").cast("double") * F.col("total") / (F.col("n_a").cast("double") * F.col("n_b")))
-    likely = parts.crossJoin(F.broadcast(total)).groupBy("word", "n").agg(F.min(cohesion).alias("cohesion")).where(F.col("cohesion") >= min_cohesion)
-    beside = strings.join(likely.select("word"), "word", "left_semi")
-    found = likely.join(_entropy(beside, "before"), "word").join(_entropy(beside, "after"), "word")
-    return found.select("word", "n", "cohesion", F.least("before_entropy", "after_entropy").alias("freedom")).where(F.col("freedom") >= min_freedom)
+    likely = parts.crossJoin(F.broadcast(total)).groupBy("word", F.col("n").alias("count"), "after_entropy").agg(F.min(cohesion).alias("cohesion"))
+    before = strings.where((F.col("length") > 2) & ~F.endswith("string", F.lit(EDGE))).select(F.substring("string", 2, max_len).alias("word"), "n")
+    found = lookup_join(before, likely.where(F.col("cohesion") >= min_cohesion), "word")
+    found = found.groupBy("word", "count", "cohesion", "after_entropy").agg(_entropy().alias("before_entropy"))
+    found = found.select("word", F.col("count").alias("n"), "cohesion", F.least("before_entropy", "after_entropy").alias("freedom"))
+    return found.where(F.col("freedom") >= min_freedom)
