@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -55,3 +56,20 @@ def test_paths_are_counted_in_bounded_batches(monkeypatch, paths):
     even = table[table["src"] % 2 == 0]
     found = suggestions._best(even, table[table["src"].isin(even["dst"])], 3)
     assert sorted(map(tuple, found.to_numpy().tolist())) == [r for r in plain(edges, 3) if r[0] % 2 == 0]
+
+
+@pytest.mark.parametrize("k", [1, 3, 10])
+def test_long_lists_whose_first_accounts_are_known(k):
+    draw = random.Random(k)
+    edges = {(a, b) for a in (1, 2, 3) for b in range(4, 200) if draw.random() < 0.7}
+    edges |= {(a, draw.choice([1, 2, 3, *range(4, 30)])) for a in range(4, 120) for _ in range(a % 14)}
+    edges = sorted((a, b) for a, b in edges if a != b)
+    table = pd.DataFrame(edges, columns=["src", "dst"])
+    found = suggestions._best(table, table[table["src"].isin(table["dst"])], k)
+    assert sorted(map(tuple, found.to_numpy().tolist())) == plain(edges, k)
+
+
+def test_only_the_head_of_the_longest_list_is_gone_through():
+    owner, paths = np.array([0, 0, 0, 1, 2, 2]), np.array([5, 900, 70, 800, 0, 4])
+    longest, counted = suggestions._counted(owner, paths, 10)
+    assert longest.tolist() == [1, 3, 5] and counted.tolist() == [5, 14, 70, 12, 0, 4]

follow_suggestions: go through only the head of each account's longest list

Symptom: CPU time grew faster than the number of edges.
Evidence: ten times the edges gave forty times the paths of two edges (315,276 and 12.5 million), and counting them took 50 times the CPU time (0.20 and 9.96 s). Most paths led through the longest list that an account follows.
Fix: an account that only the longest list has cannot beat the first ten new ones of that list, so only its head is gone through. Suggestions found in other lists are looked up in the rest of it.
Effect: at 1 GB of input CPU 491 -> 376 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 9370 -> 3655 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 712 -> 277 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 468 -> 319 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -13,23 +13,45 @@ PART_EDGES = 500_000  # whose followers are served by one task
 PATHS = 1 << 22  # counted at once, unless one account has more
 
 
+def _counted(owner: np.ndarray, paths: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each account its edge with the most paths, and how many paths of each edge to go through.
+
+    An account that only the longest list has is followed by one of those followed.  The first ``k``
+    new ones of that list are as good, so the others cannot be among the best.  Its head holds
+    these ``k``, as no more of it can be known than the account follows, and the account itself.
+    """
+    _, first, degree = np.unique(owner, return_index=True, return_counts=True)
+    longest = np.lexsort((-paths, owner))[first]
+    counted = paths.copy()
+    counted[longest] = np.minimum(paths[longest], k + degree + 1)
+    return longest, counted
+
+
 def _best(first: pd.DataFrame, second: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` best suggestions for each ``src`` of ``first``, which has all that they follow.
 
     ``second`` has all edges of those followed.
     """
-    first, second = first.sort_values("src"), second.sort_values("src")
+    first, second = first.sort_values("src"), second.sort_values(["src", "dst"])
     names, code = np.unique(second["dst"].to_numpy(), return_inverse=True)
     ids, owner = np.unique(first["src"].to_numpy(), return_inverse=True)
-    followed, width = first["dst"].to_numpy(), max(1, len(names))
-    start, stop = (np.searchsorted(second["src"].to_numpy(), followed, side) for side in ("left", "right"))
-    paths = stop - start
+    followed, lists, width = first["dst"].to_numpy(), second["src"].to_numpy(), max(1, len(names))
+    start, stop = (np.searchsorted(lists, followed, side) for side in ("left", "right"))
+    longest, paths = _counted(owner, stop - start, k)
+    links = np.searchsorted(lists, lists) * width + code  # sorted; a list goes by the place where it starts
 
     def keys(of: np.ndarray, to: np.ndarray) -> np.ndarray:
         place = np.searchsorted(names, to)
         there = np.append(names, 0)[place] == to
         return (of * width + place)[there & (place < len(names))]
 
+    def in_rest(of: np.ndarray, suggestion: np.ndarray) -> np.ndarray:
+        """Whether the longest list has the suggestion behind its head."""
+        edge = longest[of]
+        link = start[edge] * width + suggestion
+        place = np.minimum(np.searchsorted(links, link), len(links) - 1)
+        return (links[place] == link) & (place >= start[edge] + paths[edge])
+
     excluded = np.concatenate([keys(owner, followed), keys(np.arange(len(ids)), ids)])
     found, edges = [], np.searchsorted(owner, np.arange(len(ids) + 1))  # where each account's edges begin
     before = np.append(0, paths.cumsum())[edges]
@@ -41,7 +63,8 @@ def _best(first: pd.DataFrame, second: pd.DataFrame, k: int) -> pd.DataFrame:
         step = np.arange(n.sum()) + np.repeat(start[part] - (n.cumsum() - n), n)
         pairs, common = np.unique(np.repeat(owner[part] * width, n) + code[step], return_counts=True)
         new = ~np.isin(pairs, excluded[(excluded >= at * width) & (excluded < to * width)])
-        (of, suggestion), common = np.divmod(pairs[new], width), common[new]
+        of, suggestion = np.divmod(pairs[new], width)
+        common = common[new] + in_rest(of, suggestion)
         order = np.lexsort((suggestion, -common, of))
         of, suggestion, common = of[order], suggestion[order], common[order]
         rank = np.arange(len(of)) - np.searchsorted(of, of) + 1
@@ -58,9 +81,10 @@ def suggest_follows(edges: DataFrame, k: int = 10) -> DataFrame:
     suggestion; equal counts go to the smaller suggestion.  Nobody is suggested to themselves or
     to those who follow them already.  Loops and repeated edges count for nothing.
 
-    Work grows with the number of paths of two edges, but these are never shuffled: accounts are
-    dealt into parts, and each part gets the edges of all whom its accounts follow, once.  All
-    that one account follows, and whom those follow, must fit into a task.
+    Work grows with the number of paths of two edges, but for those through the longest list that
+    each account follows.  Paths are never shuffled: accounts are dealt into parts, and each part
+    gets the edges of all whom its accounts follow, once.  All that one account follows, and whom
+    those follow, must fit into a task.
     """
     spark, path = edges.sparkSession, run_folder(edges.sparkSession, "follows")
     edges.where("src != dst").select(F.col("src").cast("long"), F.col("dst").cast("long")).distinct().write.parquet(path)
