@@ -44,6 +44,12 @@ def test_token_side_is_never_broadcast(spark, docs):
     assert joins and all("BuildRight" in line for line in joins)
 
 
+def test_words_of_a_row_are_counted_and_gathered_where_it_lies(spark, docs):
+    plan = executed(wts.tfidf_document_weights(docs, "sentence"))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(_rk" in line]
+    assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
+
+
 def test_threshold_running_sums_stay_partitioned(spark, sf001):
     scores = scan_scores(read_table(spark, sf001, "score_lines")).rows
     plan = executed(ev.threshold_table(scores))

@@ -50,6 +50,18 @@ def test_document_weights_keep_rows_of_only_spaces(spark):
     assert out[1] == [] and 2 not in out and out[3][0]["name"] == "x"
 
 
+def test_document_weights_of_common_and_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(wts, "COMMON", 3)
+    texts = ["a b a c", "a  b", "", "   ", None, "rare a rare", "only", "b a", "b a", " a z"]
+    ids = [1, 2, 3, 4, 5, None, 7, 8, 8, 9]
+    df = spark.createDataFrame(list(zip(ids, texts)), "doc_id bigint, sentence string")
+    words = [None if t is None else [""] if t == "" else t.rstrip(" ").split(" ") if t.strip() else [] for t in texts]
+    rows = {w: sum(w in (x or []) for x in words) for x in words for w in x or []}
+    expected = [(i, [(w, pytest.approx(x.count(w) * math.log(10 / rows[w]))) for w in dict.fromkeys(x)]) for i, x in zip(ids, words) if x is not None]
+    found = [(r["doc_id"], [tuple(p) for p in r["features"]]) for r in wts.tfidf_document_weights(df, "sentence").collect()]
+    assert sorted(found, key=lambda r: r[0] or 0) == sorted(expected, key=lambda r: r[0] or 0)
+
+
 def test_vocabulary_in_code_point_order(spark):
     df = spark.createDataFrame([("b",), ("a",), ("A",), ("",), ("a",), ("é",)], "word string")
     got = [(r["word"], r["index"]) for r in wts.vocabulary_index(df).orderBy("index").collect()]

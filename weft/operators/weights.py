@@ -11,6 +11,8 @@ Where a function takes ``id_col``, a list of columns keeps all of them in the re
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF, IDF
 from pyspark.sql import DataFrame
@@ -20,6 +22,10 @@ from weft.functions.joins import lookup_join
 from weft.functions.ranking import global_row_number
 from weft.functions.text import double_text, lower_whitespace_tokens, split_on_space
 from weft.functions.vectors import to_array
+from weft.session import run_folder
+
+COMMON = 1000  # a word in one of so many rows, or in more, is common
+TASK_CHARACTERS = 1_000_000  # whose words are counted by one task
 
 _EMPTY_PAIRS = "array<struct<name:string,value:double>>"
 _EMPTY_INDEXED = "array<struct<index:int,value:double>>"
@@ -131,32 +137,39 @@ def weighted_terms(
     keep_empty: bool = True,
 ) -> DataFrame:
     """Per row with text, each distinct word in first-occurrence order with
-    ``value = (count in the row) x idf``, idf taken from the ``(word, idf)`` table.
-    Words missing from it are dropped; a row left without words keeps an empty list
-    when ``keep_empty`` is set and is dropped otherwise.
-
-    Plan: one token pass counts each (row, word) pair with map-side partial
-    aggregation, looks up the word's idf (size-checked broadcast) and regroups per row.
-    Rows without words keep one null token through the outer explode, so they come
-    out with an empty list without a second scan.
+    ``value = (count in the row) x idf``, idf taken from the ``(word, idf)`` table, which has
+    each word once.  Words missing from it are dropped; a row left without words keeps an empty
+    list when ``keep_empty`` is set and is dropped otherwise.
+
+    Plan: the numbered rows are written once and dealt out by number, so that counting the words
+    of a row and gathering them again need no further shuffle.  Common words, told by their idf,
+    are no more than ``COMMON`` times the words of an average row, however many rows there are,
+    and are looked up in place.  Only the others are shuffled by word and back.  Rows without
+    words keep one null token through the outer explode, so they come out with an empty list.
     """
-    words = _words(text_col, words_col)
-    keyed = df.where(_has_text(text_col, words_col)).select(
-        F.monotonically_increasing_id().alias("_rk"), *_columns(id_col), words.alias("_w")
-    )
-    toks = keyed.select("_rk", *_columns(id_col), F.posexplode_outer("_w").alias("_pos", "word"))
-    per_row = toks.groupBy("_rk", *_columns(id_col), "word").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("tf")
-    )
-    scored = lookup_join(per_row, idf.select("word", "idf"), "word", "left")
-    scored = scored.withColumn("value", F.col("tf") * F.col("idf"))
-    known = F.col("_first").isNotNull() & F.col("idf").isNotNull()
-    out = scored.groupBy("_rk", *_columns(id_col)).agg(
+    spark, ids = df.sparkSession, _columns(id_col)
+    text = F.col(words_col if words_col is not None else text_col).alias("_text")
+    path = run_folder(spark, "rows")
+    df.where(_has_text(text_col, words_col)).select(F.monotonically_increasing_id().alias("_rk"), *ids, text).write.parquet(f"{path}/texts")
+    idf.select("word", "idf").write.parquet(f"{path}/idf")
+    keyed, idf = (spark.read.parquet(f"{path}/{name}") for name in ("texts", "idf"))
+    characters = keyed.agg(F.sum(F.length(F.col("_text").cast("string")))).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, characters // TASK_CHARACTERS)
+
+    words = F.col("_text") if words_col is not None else split_on_space("_text")
+    toks = keyed.repartition(tasks, "_rk").select("_rk", *ids, F.posexplode_outer(words).alias("_pos", "word"))
+    per_row = toks.groupBy("_rk", *ids, "word").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("tf"))
+    is_common = F.col("idf") <= log(COMMON)
+    common = F.broadcast(idf.where(is_common))
+    rare = lookup_join(per_row.join(common, "word", "left_anti"), idf.where(~is_common), "word").repartition(tasks, "_rk")
+    # The first part keeps every row, and has no idf for rare words.
+    scored = per_row.join(common, "word", "left").unionByName(rare).withColumn("value", F.col("tf") * F.col("idf"))
+    out = scored.groupBy("_rk", *ids).agg(
         F.transform(
-            F.array_sort(F.collect_list(F.when(known, F.struct("_first", "word", "value")))),
+            F.array_sort(F.collect_list(F.when(F.col("idf").isNotNull(), F.struct("_first", "word", "value")))),
             lambda s: F.struct(s["word"].alias("name"), s["value"].alias("value")),
         ).alias("features")
-    ).select(*_columns(id_col), "features")
+    ).select(*ids, "features")
     return out if keep_empty else out.where(F.size("features") > 0)
 
 
